@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 
 
 def _struct(*fields: tuple[str, object]) -> StructType:
+    """A nullable StructType from (name, type) pairs."""
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
@@ -135,6 +136,12 @@ FACT_FLIGHTS = _struct(
     ("source_file", S),
 )
 
+# The matched-airport list written before a weather download.
+MATCHED_AIRPORTS = _struct(
+    ("iata_code", S), ("name", S), ("municipality", S), ("iso_region", S),
+    ("latitude_deg", D), ("longitude_deg", D), ("type", S), ("state", S), ("timezone", S),
+)
+
 LEDGER_STATE = _struct(
     ("file_name", S), ("loaded_at", TimestampType()), ("records_loaded", I),
     ("status", S), ("error", S),
