@@ -19,8 +19,15 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space, keeping inner white space."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """Remove leading and trailing white space, keeping inner white space.
+
+    Trimming against the full Unicode set is costly per value, so it runs
+    only when the first or last character is white space; other values pass
+    through unchanged.
+    """
+    c = _col(c)
+    edge = F.substring(c, 1, 1).isin(*WHITESPACE) | F.substring(c, -1, 1).isin(*WHITESPACE)
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def normalize_code(c: Column | str) -> Column:

@@ -27,6 +27,12 @@ def parse_mixed_date(c: Column | str,
     text = strip(c)
     tries = [F.try_to_date(text, fmt) for fmt in date_formats]
     tries += [F.to_date(F.try_to_timestamp(text, F.lit(fmt))) for fmt in datetime_formats]
+    if (tuple(date_formats), tuple(datetime_formats)) == (DATE_FORMATS, DATETIME_FORMATS):
+        # Only one default layout can match a given shape of text, so each
+        # value is parsed once instead of failing through the others.
+        iso, us_date, us_datetime = tries
+        slash, space = text.contains("/"), text.contains(" ")
+        return F.when(slash & space, us_datetime).when(slash, us_date).otherwise(iso)
     return F.coalesce(*tries)
 
 

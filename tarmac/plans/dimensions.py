@@ -73,6 +73,15 @@ def build_dim_airline(flights: DataFrame, airline_directory: DataFrame) -> DataF
             .orderBy("airline_code"))
 
 
+def known_airline_codes(airline_directory: DataFrame) -> DataFrame:
+    """Directory codes an observed carrier can be named from; as with
+    airports, a flight's carrier is in the airline dimension exactly when
+    its normalized code is in this set."""
+    return (first_airline_names(airline_directory)
+            .filter((F.col("name") != "") & (F.length("code") <= MAX_AIRLINE_CODE_LENGTH))
+            .select(F.col("code").alias("airline_code")))
+
+
 def airline_warnings(flights: DataFrame, airline_directory: DataFrame) -> DataFrame:
     """(code, problem) for observed carriers the dimension drops."""
     named = first_airline_names(airline_directory)
@@ -124,9 +133,14 @@ def airport_matches(flights: DataFrame, airport_directory: DataFrame) -> DataFra
                     "latitude_deg", "longitude_deg", "type"))
 
 
-def known_airport_codes(flights: DataFrame, airport_directory: DataFrame) -> DataFrame:
-    """The airport_code column of the airport dimension, without time zones."""
-    return airport_matches(flights, airport_directory).select("airport_code")
+def known_airport_codes(airport_directory: DataFrame) -> DataFrame:
+    """Directory codes a used airport can match (US and territories, usable
+    code, both coordinates of the first row). A flight's own codes are
+    observed by definition, so a normalized flight code is in the airport
+    dimension exactly when it is in this set; no flight scan is needed."""
+    return (us_airport_directory(airport_directory)
+            .filter(F.col("latitude_deg").isNotNull() & F.col("longitude_deg").isNotNull())
+            .select(F.col("code").alias("airport_code")))
 
 
 def build_dim_airport(flights: DataFrame, airport_directory: DataFrame,

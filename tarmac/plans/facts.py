@@ -36,7 +36,7 @@ from tarmac.functions.flights import (
 )
 from tarmac.operators.ids import CHUNK_ROWS, chunk_of, chunk_offsets, number_within_chunks
 from tarmac.operators.relational import broadcast_bounded
-from tarmac.plans.dimensions import build_dim_airline, known_airport_codes
+from tarmac.plans.dimensions import known_airline_codes, known_airport_codes
 from tarmac.plans.weather import attach_weather, weather_readings
 
 CAUSE_COLUMNS = ("carrier_delay", "weather_delay", "nas_delay", "security_delay",
@@ -84,12 +84,12 @@ class Membership:
     airline_bound: int | None = None
 
 
-def membership(flights: DataFrame, airport_directory: DataFrame, airline_directory: DataFrame,
+def membership(airport_directory: DataFrame, airline_directory: DataFrame,
                airport_bound: int | None = None, airline_bound: int | None = None) -> Membership:
-    return Membership(
-        known_airport_codes(flights, airport_directory),
-        build_dim_airline(flights, airline_directory).select("airline_code"),
-        airport_bound, airline_bound)
+    """Dimension membership from the dictionaries alone (see
+    `known_airport_codes`); equal to checking against the built dimensions."""
+    return Membership(known_airport_codes(airport_directory),
+                      known_airline_codes(airline_directory), airport_bound, airline_bound)
 
 
 def classify(prepared: DataFrame, m: Membership) -> DataFrame:
@@ -110,11 +110,23 @@ def classify(prepared: DataFrame, m: Membership) -> DataFrame:
             .drop("_o", "_d", "_a"))
 
 
-def chunk_stats(classified: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def chunked(classified: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Rows tagged with their (file, row chunk) and hash-partitioned on it.
+
+    The chunk counts, the offset join and the numbering window all need this
+    partitioning, so the rows are shuffled once and the exchange is reused.
+    """
+    return (classified.withColumn("_chunk", chunk_of("row_num", chunk_rows))
+            .repartition("source_file", "_chunk"))
+
+
+def chunk_stats(classified: DataFrame, chunk_rows: int = CHUNK_ROWS,
+                tagged: DataFrame | None = None) -> DataFrame:
     """Per (source_file, row chunk): kept rows and file-rejecting faults,
     with the whole file's verdict (`accepted`)."""
-    stats = (classified.withColumn("_chunk", chunk_of("row_num", chunk_rows))
-             .groupBy("source_file", "_chunk")
+    tagged = tagged if tagged is not None else classified.withColumn(
+        "_chunk", chunk_of("row_num", chunk_rows))
+    stats = (tagged.groupBy("source_file", "_chunk")
              .agg(F.count(F.lit(1)).alias("_rows"),
                   F.count_if(F.col("kept")).alias("_kept"),
                   F.count_if(F.col("flight_date").isNull()).alias("_bad_dates"),
@@ -139,10 +151,11 @@ def number_kept(classified: DataFrame, start: int | Column = 1,
                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Kept rows of accepted files with gap-free flight_id from `start`, in
     file-name then row order."""
-    stats = chunk_stats(classified, chunk_rows).filter("accepted")
+    tagged = chunked(classified, chunk_rows)
+    stats = chunk_stats(classified, chunk_rows, tagged).filter("accepted")
     offsets = chunk_offsets(stats, "source_file", "_kept", start)
-    kept = classified.filter("kept").withColumn("_chunk", chunk_of("row_num", chunk_rows))
-    return number_within_chunks(kept, offsets, "source_file", "row_num", "flight_id")
+    return number_within_chunks(tagged.filter("kept"), offsets, "source_file", "row_num",
+                                "flight_id")
 
 
 def enrich(numbered: DataFrame, readings: DataFrame) -> DataFrame:
@@ -186,8 +199,7 @@ def build_fact_flights(flights: DataFrame, weather_hourly: DataFrame,
     unreadable or any kept row names a carrier the airline dimension lacks.
     `m` lets a load check membership against stored dimensions instead.
     """
-    m = m or membership(flights, airport_directory, airline_directory,
-                        airport_bound, airline_bound)
+    m = m or membership(airport_directory, airline_directory, airport_bound, airline_bound)
     classified = classify(prepare_flights(flights), m)
     return enrich(number_kept(classified, start), weather_readings(weather_hourly))
 

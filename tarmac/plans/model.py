@@ -48,9 +48,8 @@ class FlightModel:
 
     # facts --------------------------------------------------------------
     def membership(self) -> facts.Membership:
-        return facts.membership(self.raw.flights(), self.raw.airport_directory(),
-                                self.raw.airline_directory(), self.airport_bound,
-                                self.airline_bound)
+        return facts.membership(self.raw.airport_directory(), self.raw.airline_directory(),
+                                self.airport_bound, self.airline_bound)
 
     def classified(self) -> DataFrame:
         return facts.classify(facts.prepare_flights(self.raw.flights(with_city=False)),
