@@ -72,7 +72,15 @@ def dec(v, places):
     v = none(v)
     if v is None:
         return None
-    return float(Decimal(repr(v)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+    return float(Decimal(repr(float(v))).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def pct_half_up(num, den):
+    """100 * num / den rounded half up to two decimals, exactly."""
+    if den == 0:
+        return None
+    q = Decimal(100 * int(num)) / Decimal(int(den))
+    return float(q.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
 
 def read(folder, name):
