@@ -213,3 +213,10 @@ def carrier_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     f = RawTables(spark, folder).flight_records()
     return value_counts(f, normalize_code("op_unique_carrier"), "carrier_code")
 
+
+
+def airline_dimension_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed carriers the airline dimension drops, with the reason: no
+    directory name, a blank first name, or a code longer than two."""
+    raw = RawTables(spark, folder)
+    return dimensions.airline_warnings(raw.flights(with_city=False), raw.airline_directory())

@@ -45,3 +45,9 @@ def audit_dim_airport(spark: SparkSession, folder: str) -> DataFrame:
     model = FlightModel(spark, folder)
     return quality.audit_dim_airport(model.dim_airport(),
                                      observed_airport_codes(model.raw.flights(with_city=False)))
+
+
+def quality_verdict(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_RUN_TIME,
+                    root: str | None = None) -> DataFrame:
+    """One row: whether all 34 rules passed, and how many failed."""
+    return quality.overall_verdict(run_quality_suite(spark, folder, at, root))

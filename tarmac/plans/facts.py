@@ -111,22 +111,20 @@ def classify(prepared: DataFrame, m: Membership) -> DataFrame:
 
 
 def chunked(classified: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Rows tagged with their (file, row chunk) and hash-partitioned on it.
-
-    The chunk counts, the offset join and the numbering window all need this
-    partitioning, so the rows are shuffled once and the exchange is reused.
-    """
+    """Rows tagged with their (file, row chunk) and hash-partitioned on it,
+    the partitioning both the offset join and the numbering window need, so
+    the wide rows are shuffled once."""
     return (classified.withColumn("_chunk", chunk_of("row_num", chunk_rows))
             .repartition("source_file", "_chunk"))
 
 
-def chunk_stats(classified: DataFrame, chunk_rows: int = CHUNK_ROWS,
-                tagged: DataFrame | None = None) -> DataFrame:
+def chunk_stats(classified: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per (source_file, row chunk): kept rows and file-rejecting faults,
-    with the whole file's verdict (`accepted`)."""
-    tagged = tagged if tagged is not None else classified.withColumn(
-        "_chunk", chunk_of("row_num", chunk_rows))
-    stats = (tagged.groupBy("source_file", "_chunk")
+    with the whole file's verdict (`accepted`). Counted from a narrow scan
+    with map-side partial aggregation, so only per-chunk partial counts are
+    shuffled."""
+    stats = (classified.withColumn("_chunk", chunk_of("row_num", chunk_rows))
+             .groupBy("source_file", "_chunk")
              .agg(F.count(F.lit(1)).alias("_rows"),
                   F.count_if(F.col("kept")).alias("_kept"),
                   F.count_if(F.col("flight_date").isNull()).alias("_bad_dates"),
@@ -152,7 +150,7 @@ def number_kept(classified: DataFrame, start: int | Column = 1,
     """Kept rows of accepted files with gap-free flight_id from `start`, in
     file-name then row order."""
     tagged = chunked(classified, chunk_rows)
-    stats = chunk_stats(classified, chunk_rows, tagged).filter("accepted")
+    stats = chunk_stats(classified, chunk_rows).filter("accepted")
     offsets = chunk_offsets(stats, "source_file", "_kept", start)
     return number_within_chunks(tagged.filter("kept"), offsets, "source_file", "row_num",
                                 "flight_id")
