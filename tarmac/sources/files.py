@@ -102,6 +102,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header-CSV folder written by `write_csv` with declared types."""
+    """Read a header-CSV folder written by `write_csv` with declared types.
+
+    An unquoted empty field reads as NULL and a quoted one ("") as the empty
+    string: the NULL marker is set to a character that never occurs, so only
+    the parser's own missing-value case yields NULL.
+    """
     return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
-            .schema(schema).csv(path))
+            .option("nullValue", "\u0000").schema(schema).csv(path))
