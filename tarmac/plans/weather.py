@@ -80,6 +80,18 @@ def duplicate_weather_keys(weather_hourly: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------- saved responses
 
+LOCAL_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
+
+
+def local_clock_time(text):
+    """'YYYY-MM-DDTHH:MM' as a zone-less timestamp; any other text, or an
+    impossible date or time, gives NULL instead of failing the job. Built
+    from its parts, so no session time zone is involved."""
+    parts = [F.regexp_extract(text, LOCAL_TIME_PATTERN, i).cast("int") for i in range(1, 6)]
+    return F.when(text.rlike(LOCAL_TIME_PATTERN),
+                  F.try_make_timestamp_ntz(*parts, F.lit(0)))
+
+
 def flatten_weather(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(observations, rejects) from saved hourly-weather response bodies.
 
@@ -109,7 +121,7 @@ def flatten_weather(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
            .select("airport_iata", F.explode(F.arrays_zip(*[
                F.col(f"j.hourly.{a}").alias(a) for a in arrays])).alias("h"))
            .select(
-               F.to_timestamp_ntz(F.col("h.time"), F.lit("yyyy-MM-dd'T'HH:mm")).alias("observation_datetime"),
+               local_clock_time(F.col("h.time")).alias("observation_datetime"),
                F.col("h.temperature_2m").alias("temperature_2m"),
                F.col("h.precipitation").alias("precipitation"),
                F.col("h.windspeed_10m").alias("windspeed_10m"),
