@@ -30,7 +30,9 @@ def slice_and_dice(spark: SparkSession, folder: str, by: tuple[str, ...] = ("ori
     weather in 2023 by origin state and part of day."""
     m = FlightModel(spark, folder)
     where = {"year": 2023, "is_adverse": True} if where is None else where
-    dims = {"airline": m.airline_side(), "airport": m.airport_side(), "weather": m.dim_weather()}
+    needs_city = any(c in ("origin_city", "dest_city") for c in list(by) + list(where))
+    dims = {"airline": m.airline_side(), "airport": m.airport_side(with_city=needs_city),
+            "weather": m.dim_weather()}
     return cube.slice_and_dice(m.fact(), dims, list(by), where)
 
 
@@ -54,7 +56,8 @@ def key_grain_aggregate(spark: SparkSession, folder: str, out: str | None = None
     """All measures at the grain of the five keys, written as a table for
     reuse by coarser queries and returned as read back."""
     out = out or new_scratch_folder(spark, "key-grain-aggregate")
-    cube.key_grain_aggregate(FlightModel(spark, folder).fact()).write.mode("overwrite").parquet(out)
+    (cube.key_grain_aggregate(FlightModel(spark, folder).fact())
+     .sortWithinPartitions("flight_date").write.mode("overwrite").parquet(out))
     return spark.read.parquet(out)
 
 

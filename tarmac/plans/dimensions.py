@@ -82,6 +82,15 @@ def known_airline_codes(airline_directory: DataFrame) -> DataFrame:
             .select(F.col("code").alias("airline_code")))
 
 
+def airline_names(airline_directory: DataFrame) -> DataFrame:
+    """(airline_code, airline_name) for every code the airline dimension
+    could hold. Joined to the fact it gives exactly the dimension's names,
+    since every fact carrier is observed, without scanning the flights."""
+    return (first_airline_names(airline_directory)
+            .filter((F.col("name") != "") & (F.length("code") <= MAX_AIRLINE_CODE_LENGTH))
+            .select(F.col("code").alias("airline_code"), F.col("name").alias("airline_name")))
+
+
 def airline_warnings(flights: DataFrame, airline_directory: DataFrame) -> DataFrame:
     """(code, problem) for observed carriers the dimension drops."""
     named = first_airline_names(airline_directory)
@@ -143,10 +152,19 @@ def known_airport_codes(airport_directory: DataFrame) -> DataFrame:
             .select(F.col("code").alias("airport_code")))
 
 
-def build_dim_airport(flights: DataFrame, airport_directory: DataFrame,
-                      zone_shapes: DataFrame) -> DataFrame:
-    """Airports used by flights with name, city, state, coordinates and zone."""
-    matched = airport_matches(flights, airport_directory)
+def directory_airports(airport_directory: DataFrame) -> DataFrame:
+    """Airport-dimension attributes of every directory airport a flight
+    could use, without the city (which only the flights give); joined to the
+    fact it gives the dimension's attributes without scanning the flights."""
+    return (us_airport_directory(airport_directory)
+            .filter(F.col("latitude_deg").isNotNull() & F.col("longitude_deg").isNotNull())
+            .select(F.col("code").alias("airport_code"), F.col("name").alias("airport_name"),
+                    F.lit(None).cast("string").alias("city"),
+                    state_from_region("iso_region").alias("state"),
+                    "latitude_deg", "longitude_deg", "type"))
+
+
+def with_timezones(matched: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     zones = assign_timezone(matched, zone_shapes, "airport_code")
     dec = DecimalType(9, 6)
     return (matched.join(zones, "airport_code", "left")
@@ -156,6 +174,12 @@ def build_dim_airport(flights: DataFrame, airport_directory: DataFrame,
                     "timezone", "type"))
 
 
+def build_dim_airport(flights: DataFrame, airport_directory: DataFrame,
+                      zone_shapes: DataFrame) -> DataFrame:
+    """Airports used by flights with name, city, state, coordinates and zone."""
+    return with_timezones(airport_matches(flights, airport_directory), zone_shapes)
+
+
 # --------------------------------------------------------------------- date
 
 def parsed_flight_dates(flights: DataFrame) -> DataFrame:

@@ -61,10 +61,19 @@ class FlightModel:
 
     # broadcast-ready dimensions for star joins ----------------------------
     def airline_side(self) -> DataFrame:
-        return broadcast_bounded(self.dim_airline(), self.airline_bound)
-
-    def airport_side(self) -> DataFrame:
-        return broadcast_bounded(self.dim_airport(), self.airport_bound)
+        """Airline attributes to join to the fact (see `airline_names`)."""
+        return broadcast_bounded(dimensions.airline_names(self.raw.airline_directory()),
+                                 self.airline_bound)
+
+    def airport_side(self, with_city: bool = True) -> DataFrame:
+        """Airport attributes to join to the fact; the city needs one
+        aggregate over the flights, the rest comes from the directory."""
+        if with_city:
+            dim = self.dim_airport()
+        else:
+            dim = dimensions.with_timezones(
+                dimensions.directory_airports(self.raw.airport_directory()), self.raw.zone_shapes())
+        return broadcast_bounded(dim, self.airport_bound)
 
     def weather_side(self) -> DataFrame:
         return F.broadcast(self.dim_weather())

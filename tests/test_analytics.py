@@ -7,7 +7,7 @@ from tarmac.operators import cube
 from tarmac.plans import analytics
 from tarmac.plans.dimensions import WEATHER_CATEGORIES
 from tarmac.plans.model import FlightModel
-from tests import reference_model as ref
+from tests import brute_force_model as ref
 
 
 @pytest.fixture(scope="module")
@@ -202,3 +202,17 @@ def test_approximations_within_their_bounds(both):
             assert code in got and abs(got[code] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert code not in got
+
+
+def test_star_sides_from_directories_equal_the_dimensions(both):
+    m, fact, _ = both
+    by, where = ["origin_state", "time_block"], {"year": 2023, "is_adverse": True}
+    full = {"airline": m.dim_airline(), "airport": m.dim_airport(), "weather": m.dim_weather()}
+    lean = {"airline": m.airline_side(), "airport": m.airport_side(with_city=False),
+            "weather": m.dim_weather()}
+    a = cube.slice_and_dice(fact, full, by, where).collect()
+    b = cube.slice_and_dice(fact, lean, by, where).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+    names = cube.star_join(fact, m.dim_airline(), m.dim_airport(), m.dim_weather()).select("flight_id", "airline_name")
+    lean_names = cube.star_join(fact, m.airline_side(), m.dim_airport(), m.dim_weather()).select("flight_id", "airline_name")
+    assert sorted(names.collect()) == sorted(lean_names.collect())

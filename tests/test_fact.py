@@ -4,7 +4,7 @@ import pytest
 
 from tarmac.plans import facts
 from tarmac.plans.model import FlightModel
-from tests import reference_model as ref
+from tests import brute_force_model as ref
 
 
 def normalize(v):
