@@ -66,8 +66,13 @@ def build_dim_airline(flights: DataFrame, airline_directory: DataFrame) -> DataF
     blank (even if a later row names it), or when it is longer than two
     characters. Sorted by code.
     """
+    return dim_airline_from(observed_carriers(flights), airline_directory)
+
+
+def dim_airline_from(observed: DataFrame, airline_directory: DataFrame) -> DataFrame:
+    """The airline dimension from a table of observed codes (`code`)."""
     named = first_airline_names(airline_directory)
-    return (observed_carriers(flights).join(named, "code")
+    return (observed.join(named, "code")
             .filter((F.col("name") != "") & (F.length("code") <= MAX_AIRLINE_CODE_LENGTH))
             .select(F.col("code").alias("airline_code"), F.col("name").alias("airline_name"))
             .orderBy("airline_code"))
@@ -103,21 +108,33 @@ def airline_warnings(flights: DataFrame, airline_directory: DataFrame) -> DataFr
 
 # ------------------------------------------------------------------ airport
 
-def airport_observations(flights: DataFrame) -> DataFrame:
-    """(code, city_text): every normalized origin or dest code once, with the
-    origin city of its first origin row in (file, row) order; NULL city text
-    for a code seen only as a destination."""
+def airport_entries(flights: DataFrame) -> DataFrame:
+    """(code, city, role, source_file, row_num): each normalized origin (role
+    0, with its city) and destination (role 1, no city) of the flight rows."""
     entries = flights.select(F.explode(F.array(
         F.struct(normalize_code("origin").alias("code"),
                  F.col("origin_city_name").alias("city"), F.lit(0).alias("role")),
         F.struct(normalize_code("dest").alias("code"),
                  F.lit(None).cast("string").alias("city"), F.lit(1).alias("role")),
     )).alias("e"), "source_file", "row_num").select("e.*", "source_file", "row_num")
-    return (entries.filter(F.col("code").isNotNull())
-            .groupBy("code")
+    return entries.filter(F.col("code").isNotNull())
+
+
+def first_entries(entries: DataFrame) -> DataFrame:
+    """(code, city_text): the city of each code's first entry in (role,
+    file, row) order. The rule composes: first entries per file, merged
+    again with this function, equal the first entries of all files."""
+    return (entries.groupBy("code")
             .agg(F.min_by("city", F.struct("role", "source_file", "row_num")).alias("city_text")))
 
 
+def airport_observations(flights: DataFrame) -> DataFrame:
+    """(code, city_text): every normalized origin or dest code once, with the
+    origin city of its first origin row in (file, row) order; NULL city text
+    for a code seen only as a destination."""
+    return first_entries(airport_entries(flights))
+
+
 def us_airport_directory(airport_directory: DataFrame,
                          countries: tuple[str, ...] = US_COUNTRIES) -> DataFrame:
     """Directory rows of US and territory airports with a usable code,
@@ -132,8 +149,13 @@ def us_airport_directory(airport_directory: DataFrame,
 def airport_matches(flights: DataFrame, airport_directory: DataFrame) -> DataFrame:
     """Used airports matched to the directory, before time zones: one row per
     code with both coordinates."""
+    return matches_from(airport_observations(flights), airport_directory)
+
+
+def matches_from(observations: DataFrame, airport_directory: DataFrame) -> DataFrame:
+    """Airport matches from (code, city_text) observations."""
     directory = us_airport_directory(airport_directory)
-    return (airport_observations(flights).join(directory, "code")
+    return (observations.join(directory, "code")
             .filter(F.col("latitude_deg").isNotNull() & F.col("longitude_deg").isNotNull())
             .select(F.col("code").alias("airport_code"),
                     F.col("name").alias("airport_name"),
@@ -192,9 +214,63 @@ def build_dim_date(flights: DataFrame) -> DataFrame:
     calendar); unreadable dates are skipped."""
     dates = (flights.select(parse_mixed_date("fl_date").alias("flight_date"))
              .filter(F.col("flight_date").isNotNull()).distinct())
+    return dim_date_from(dates)
+
+
+def dim_date_from(dates: DataFrame) -> DataFrame:
+    """The date dimension from a table of distinct observed dates."""
     return dates.select("flight_date", *calendar_attributes("flight_date"))
 
 
+# ------------------------------------------------------------ observations
+
+OBSERVATIONS = "source_file string, kind string, code string, flight_date date, city string, " \
+               "role int, row_num int"
+
+
+def file_observations(flights: DataFrame) -> DataFrame:
+    """What each delivered file contributes to the dimensions, one small
+    table per file: its carrier codes, its parsed dates, and for each airport
+    code the first entry (role, row) with its origin city.
+
+    The dimensions depend on the flight rows only through these, and each
+    part merges across files (distinct values, first entry in file order),
+    so a load observes only the files it has not seen and still builds the
+    same dimensions as a scan of every file.
+    """
+    carriers = (flights.select("source_file", normalize_code("op_unique_carrier").alias("code"))
+                .filter(F.col("code").isNotNull()).distinct()
+                .select("source_file", F.lit("carrier").alias("kind"), "code"))
+    dates = (flights.select("source_file", parse_mixed_date("fl_date").alias("flight_date"))
+             .filter(F.col("flight_date").isNotNull()).distinct()
+             .select("source_file", F.lit("date").alias("kind"), "flight_date"))
+    airports = (airport_entries(flights).groupBy("source_file", "code")
+                .agg(F.min_by(F.struct("role", "row_num", "city"), F.struct("role", "row_num")).alias("f"))
+                .select("source_file", F.lit("airport").alias("kind"), "code",
+                        F.col("f.city").alias("city"), F.col("f.role").alias("role"),
+                        F.col("f.row_num").alias("row_num")))
+    return (carriers.unionByName(dates, allowMissingColumns=True)
+            .unionByName(airports, allowMissingColumns=True)
+            .select("source_file", "kind", "code", "flight_date", "city",
+                    F.col("role").cast("int"), F.col("row_num").cast("int")))
+
+
+def dimensions_from_observations(observations: DataFrame, airline_directory: DataFrame,
+                                 airport_directory: DataFrame, zone_shapes: DataFrame,
+                                 spark: SparkSession) -> dict[str, DataFrame]:
+    """The four dimensions from merged per-file observations."""
+    carriers = observations.filter(F.col("kind") == "carrier").select("code").distinct()
+    dates = observations.filter(F.col("kind") == "date").select("flight_date").distinct()
+    airports = first_entries(observations.filter(F.col("kind") == "airport")
+                             .select("code", "city", "role", "source_file", "row_num"))
+    return {
+        "dim_airline": dim_airline_from(carriers, airline_directory),
+        "dim_airport": with_timezones(matches_from(airports, airport_directory), zone_shapes),
+        "dim_date": dim_date_from(dates),
+        "dim_weather": build_dim_weather(spark),
+    }
+
+
 # ------------------------------------------------------------------ weather
 
 def build_dim_weather(spark: SparkSession) -> DataFrame:
