@@ -98,3 +98,14 @@ def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_origins(spark: SparkSession, folder: str) -> DataFrame:
     """Origins with at least one percent of all fact flights."""
     return analytics.approx_top_origins(FlightModel(spark, folder).fact())
+
+
+def airport_hour_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per origin and scheduled hour with their share and delay rate."""
+    return analytics.airport_hour_congestion(FlightModel(spark, folder).fact())
+
+
+def route_weather_sensitivity(spark: SparkSession, folder: str, min_flagged: int = 20) -> DataFrame:
+    """Per route, delay rate under adverse versus benign departure weather."""
+    m = FlightModel(spark, folder)
+    return analytics.route_weather_sensitivity(m.fact(), m.dim_weather(), min_flagged)

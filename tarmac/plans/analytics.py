@@ -253,3 +253,41 @@ def approx_top_origins(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (counts.withColumn("_n", total)
             .filter(F.col("est_flights") >= F.col("_n") * min_share)
             .select("origin_airport_code", "est_flights"))
+
+
+def airport_hour_congestion(fact: DataFrame) -> DataFrame:
+    """Per origin airport and scheduled hour: departures, that hour's share
+    of the airport's departures, and its delay rate, to show where banks of
+    departures go with delays. The share is a window over the small
+    per-airport-hour result, never over flight rows."""
+    per_hour = (fact.groupBy("origin_airport_code", "dep_hour")
+                .agg(F.count(F.lit(1)).alias("departures"), F.count("is_delayed").alias("_flagged"),
+                     _count_true("is_delayed").alias("_delayed"),
+                     F.avg("dep_delay").alias("mean_dep_delay")))
+    airport_total = F.sum("departures").over(Window.partitionBy("origin_airport_code"))
+    return per_hour.select(
+        "origin_airport_code", "dep_hour", "departures",
+        (F.col("departures") / airport_total).alias("share_of_airport"),
+        _pct(F.col("_delayed"), F.col("_flagged")).alias("delay_rate_pct"), "mean_dep_delay")
+
+
+def route_weather_sensitivity(fact: DataFrame, dim_weather: DataFrame, min_flagged: int = 20) -> DataFrame:
+    """Per route: delay rate under adverse and under benign origin weather
+    and their difference, for routes with at least `min_flagged` flagged
+    flights in each condition. Flights without weather are left out."""
+    w = F.broadcast(dim_weather.select(F.col("category_id").alias("weather_category_id"), "is_adverse"))
+    joined = fact.join(w, "weather_category_id", "inner")
+    adverse, benign = F.col("is_adverse"), ~F.col("is_adverse")
+    per_route = joined.groupBy("origin_airport_code", "dest_airport_code").agg(
+        F.count(F.when(adverse, F.col("is_delayed"))).alias("adverse_flagged"),
+        F.count_if(adverse & F.col("is_delayed")).alias("adverse_delayed"),
+        F.count(F.when(benign, F.col("is_delayed"))).alias("benign_flagged"),
+        F.count_if(benign & F.col("is_delayed")).alias("benign_delayed"))
+    adverse_rate = _pct(F.col("adverse_delayed"), F.col("adverse_flagged"))
+    benign_rate = _pct(F.col("benign_delayed"), F.col("benign_flagged"))
+    return (per_route
+            .filter((F.col("adverse_flagged") >= min_flagged) & (F.col("benign_flagged") >= min_flagged))
+            .select("origin_airport_code", "dest_airport_code", "adverse_flagged",
+                    adverse_rate.alias("adverse_delay_rate_pct"), "benign_flagged",
+                    benign_rate.alias("benign_delay_rate_pct"),
+                    (adverse_rate - benign_rate).alias("difference_pct")))

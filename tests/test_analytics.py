@@ -216,3 +216,26 @@ def test_star_sides_from_directories_equal_the_dimensions(both):
     names = cube.star_join(fact, m.dim_airline(), m.dim_airport(), m.dim_weather()).select("flight_id", "airline_name")
     lean_names = cube.star_join(fact, m.airline_side(), m.dim_airport(), m.dim_weather()).select("flight_id", "airline_name")
     assert sorted(names.collect()) == sorted(lean_names.collect())
+
+
+def test_airport_hour_congestion_and_weather_sensitivity(both):
+    m, fact, pdf = both
+    got = {(r.origin_airport_code, r.dep_hour): r for r in analytics.airport_hour_congestion(fact).collect()}
+    totals = pdf.groupby("origin_airport_code").size()
+    for (o, h), g in grouped(pdf, ["origin_airport_code", "dep_hour"]):
+        r = got[(o, h)]
+        assert r.departures == len(g) and close(r.share_of_airport, len(g) / totals[o])
+        assert close(r.delay_rate_pct, rate(count_true(g["is_delayed"]), g["is_delayed"].notna().sum()))
+    adverse_ids = {c[0] for c in WEATHER_CATEGORIES if c[5]}
+    rows = {(r.origin_airport_code, r.dest_airport_code): r
+            for r in analytics.route_weather_sensitivity(fact, m.dim_weather(), 5).collect()}
+    known = pdf[pdf.weather_category_id.notna()]
+    for (o, d), g in grouped(known, ["origin_airport_code", "dest_airport_code"]):
+        adv = g[g.weather_category_id.isin(adverse_ids)]
+        ben = g[~g.weather_category_id.isin(adverse_ids)]
+        fa, fb = adv.is_delayed.notna().sum(), ben.is_delayed.notna().sum()
+        if fa >= 5 and fb >= 5:
+            r = rows.pop((o, d))
+            want = rate(count_true(adv.is_delayed), fa) - rate(count_true(ben.is_delayed), fb)
+            assert close(r.difference_pct, want)
+    assert rows == {}
