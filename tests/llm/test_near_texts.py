@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tarmac.llm.near_texts import near_text_components, part_keys, tile_links
+from tarmac.llm.near_texts import near_text_components, set_keys, tile_links
 
 
 def brute_force(rows, words, percent):
@@ -51,16 +51,14 @@ def test_no_documents(spark):
     assert near_text_components(docs).collect() == []
 
 
-def test_linked_sets_always_share_a_part():
+def test_linked_sets_share_a_key():
     draw = np.random.default_rng(1)
     for size in [*range(1, 60), 200, 1500]:
         for _ in range(20):
-            base = np.unique(draw.integers(0, 2**63, size, dtype=np.uint64))
-            changed = int(size * 0.15 * draw.random())
-            other = np.unique(np.concatenate([base[changed:], draw.integers(0, 2**63, int(changed * draw.random()), dtype=np.uint64)]))
-            common = len(np.intersect1d(base, other))
-            if 100 * common >= 85 * (len(base) + len(other) - common):
-                assert len(np.intersect1d(part_keys(base, 85), part_keys(other, 85)))
+            base = np.unique(draw.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2))
+            changed = int(size * 0.08 * draw.random())
+            other = np.unique(np.append(base[changed:], draw.integers(0, 2**63, changed, dtype=np.uint64)))
+            assert len(np.intersect1d(set_keys(base), set_keys(other)))
 
 
 def test_tile_links_connect_repeated_sizes():
