@@ -55,6 +55,15 @@ def slot_map(sizes: DataFrame, shards: int, earlier: DataFrame | None = None, sl
         "version", "slot.*")
 
 
+def with_shard(docs: DataFrame, shards: int = 16) -> DataFrame:
+    """`docs`, whole, with the shard that the slot map gives each row."""
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.withColumns({"text_hash": F.xxhash64(text), "size": F.octet_length(text) + 1})
+    slotted = with_virtual_slot(rows, shards)
+    placed = stored(slot_map(slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")), shards), "slot-map")
+    return slotted.join(F.broadcast(placed), "virtual_slot").select(*docs.columns, "shard")
+
+
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Put documents into `shards` shards of nearly equal bytes.
 

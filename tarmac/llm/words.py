@@ -58,6 +58,11 @@ def word_hashes(data: bytes, lower: bool = True) -> np.ndarray:
     return _span_hashes(codes, starts, ends)
 
 
+def byte_codes(data: bytes) -> np.ndarray:
+    """One random 64-bit code per byte value."""
+    return _CODES[np.frombuffer(data, np.uint8)]
+
+
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of `length` consecutive values; none if there are fewer."""
     if len(values) < length:
