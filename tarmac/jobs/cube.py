@@ -21,7 +21,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Grand totals of the sixteen measures and the flight count."""
-    return cube.measure_totals(FlightModel(spark, folder).fact())
+    return cube.measure_totals(FlightModel(spark, folder).fact_measures())
 
 
 def slice_and_dice(spark: SparkSession, folder: str, by: tuple[str, ...] = ("origin_state", "time_block"),
@@ -33,30 +33,30 @@ def slice_and_dice(spark: SparkSession, folder: str, by: tuple[str, ...] = ("ori
     needs_city = any(c in ("origin_city", "dest_city") for c in list(by) + list(where))
     dims = {"airline": m.airline_side(), "airport": m.airport_side(with_city=needs_city),
             "weather": m.dim_weather()}
-    return cube.slice_and_dice(m.fact(), dims, list(by), where)
+    return cube.slice_and_dice(m.fact_measures(), dims, list(by), where)
 
 
 def date_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Month, quarter, year subtotals and the grand total."""
-    return cube.date_hierarchy_rollup(FlightModel(spark, folder).fact())
+    return cube.date_hierarchy_rollup(FlightModel(spark, folder).fact_measures())
 
 
 def cross_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Airline by part of day with every All level."""
-    return cube.cross_totals(FlightModel(spark, folder).fact())
+    return cube.cross_totals(FlightModel(spark, folder).fact_measures())
 
 
 def weather_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per weather category with flights lacking weather under Unknown."""
     m = FlightModel(spark, folder)
-    return cube.weather_unknown_member(m.fact(), m.dim_weather())
+    return cube.weather_unknown_member(m.fact_measures(), m.dim_weather())
 
 
 def key_grain_aggregate(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All measures at the grain of the five keys, written as a table for
     reuse by coarser queries and returned as read back."""
     out = out or new_scratch_folder(spark, "key-grain-aggregate")
-    (cube.key_grain_aggregate(FlightModel(spark, folder).fact())
+    (cube.key_grain_aggregate(FlightModel(spark, folder).fact_measures())
      .sortWithinPartitions("flight_date").write.mode("overwrite").parquet(out))
     return spark.read.parquet(out)
 

@@ -102,5 +102,5 @@ def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     m = FlightModel(spark, folder)
     dims = loads.build_dimensions(m)
     checks = [C.check_constraints(dims[name], C.DIMENSION_SPECS[name]) for name in dims]
-    checks.append(C.check_constraints(m.fact(), C.fact_spec(m.airline_bound, m.airport_bound), dims))
+    checks.append(C.check_constraints(m.fact(as_delivered=True), C.fact_spec(m.airline_bound, m.airport_bound), dims))
     return reduce(DataFrame.unionByName, checks)

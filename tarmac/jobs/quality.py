@@ -31,7 +31,7 @@ def run_quality_suite(spark: SparkSession, folder: str, at: dt.datetime = DEFAUL
 
 def audit_fact_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Per loaded file: weather coverage, delay rate, unexplained missing delays."""
-    return quality.audit_fact_batch(FlightModel(spark, folder).fact())
+    return quality.audit_fact_batch(FlightModel(spark, folder).fact_measures())
 
 
 def observed_airport_codes(flights: DataFrame) -> DataFrame:

@@ -135,6 +135,18 @@ def _basic_measures() -> list[Column]:
             F.coalesce(F.sum("arr_delay"), F.lit(0.0)).alias("arr_delay_sum")]
 
 
+def _or_empty_total(totals: DataFrame, **labels) -> DataFrame:
+    """`totals`, or a total row with `labels` if there are none.
+
+    The test uses every column, so that both branches share one aggregation.
+    """
+    nothing = totals.agg(F.max(F.struct("*")).alias("_any")).where("_any is null")
+    row = nothing.select(*[
+        F.lit(labels.get(f.name, 0 if f.dataType.typeName() in ("long", "double") else None)).cast(f.dataType).alias(f.name)
+        for f in totals.schema.fields])
+    return totals.unionByName(row)
+
+
 def date_hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """Month, quarter, year and grand-total rows along year > quarter > month.
 
@@ -142,23 +154,25 @@ def date_hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """
     level = (F.when(F.grouping_id() == 0, "month").when(F.grouping_id() == 1, "quarter")
              .when(F.grouping_id() == 3, "year").otherwise("all"))
-    return (fact.select(F.year("flight_date").alias("year"), F.quarter("flight_date").alias("quarter"),
+    totals = (fact.select(F.year("flight_date").alias("year"), F.quarter("flight_date").alias("quarter"),
                         F.month("flight_date").alias("month"), "arr_delay", "is_delayed")
             .rollup("year", "quarter", "month")
             .agg(*_basic_measures(), F.count_if(F.col("is_delayed")).alias("delayed"),
                  F.count("is_delayed").alias("flagged"), level.alias("level"))
             .select("level", "year", "quarter", "month", "flights", "arr_delay_sum",
                     "delayed", "flagged"))
+    return _or_empty_total(totals, level="all")
 
 
 def cross_totals(fact: DataFrame, a: str = "airline_code", b: str = "time_block") -> DataFrame:
     """All four grouping combinations of two attributes, with flags telling
     each attribute's All level from a NULL member."""
-    return (fact.cube(a, b)
+    totals = (fact.cube(a, b)
             .agg(*_basic_measures(), F.count_if(F.col("cancelled")).alias("cancelled_flights"),
                  (F.grouping(a) == 1).alias("_all_a"), (F.grouping(b) == 1).alias("_all_b"))
             .select(a, b, F.col("_all_a").alias("all_airlines"), F.col("_all_b").alias("all_blocks"),
                     "flights", "arr_delay_sum", "cancelled_flights"))
+    return _or_empty_total(totals, all_airlines=True, all_blocks=True)
 
 
 def weather_unknown_member(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
@@ -167,12 +181,13 @@ def weather_unknown_member(fact: DataFrame, dim_weather: DataFrame) -> DataFrame
     w = F.broadcast(dim_weather.select(F.col("category_id").alias("weather_category_id"),
                                        "weather_category"))
     member = F.coalesce(F.col("weather_category"), F.lit("Unknown")).alias("member")
-    return (fact.join(w, "weather_category_id", "left").select(member, "arr_delay", "is_delayed")
+    totals = (fact.join(w, "weather_category_id", "left").select(member, "arr_delay", "is_delayed")
             .rollup("member")
             .agg(*_basic_measures(), F.count_if(F.col("is_delayed")).alias("delayed"),
                  (F.grouping("member") == 1).alias("is_total"))
             .select(F.when(F.col("is_total"), F.lit("All")).otherwise(F.col("member"))
                     .alias("weather_category"), "is_total", "flights", "arr_delay_sum", "delayed"))
+    return _or_empty_total(totals, weather_category="All", is_total=True)
 
 
 def key_grain_aggregate(fact: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:

@@ -23,7 +23,7 @@ def polygon_edges(zones: DataFrame, band_degrees: float = DEFAULT_BAND_DEGREES)
     A ring that is not closed gets its closing edge; a closed ring's extra
     closing edge has zero length and never crosses a ray.
     """
-    rings = zones.select("timezone", "polygon_id", F.explode("rings").alias("ring"))
+    rings = zones.select("timezone", "polygon_id", F.explode("rings").alias("ring")).filter(F.size("ring") > 0)
     edges = rings.select(
         "timezone", "polygon_id",
         F.explode(F.expr(

@@ -156,12 +156,47 @@ def number_kept(classified: DataFrame, start: int | Column = 1,
                                 "flight_id")
 
 
-def enrich(numbered: DataFrame, readings: DataFrame) -> DataFrame:
-    """Weather, flags, derived measures and the declared fact columns."""
+def kept_of_accepted(classified: DataFrame) -> DataFrame:
+    """Kept rows of accepted files, without ids and without a shuffle of the
+    rows; only the names of rejected files are broadcast."""
+    rejected = file_outcomes(classified).filter("not accepted").select("source_file")
+    return classified.filter("kept").join(F.broadcast(rejected), "source_file", "left_anti")
+
+
+#: Fact column, weather reading and decimal type of each stored reading.
+READINGS = (("temperature_c", "temperature_2m", DecimalType(4, 1)),
+            ("precipitation_mm", "precipitation", DecimalType(5, 2)),
+            ("windspeed_kmh", "windspeed_10m", DecimalType(5, 2)))
+
+
+def fits(reading: Column, decimal: DecimalType) -> Column:
+    """Whether a reading, rounded to the scale, fits; NULL and NaN do."""
+    limit = 10.0 ** (decimal.precision - decimal.scale) - 0.5 * 10.0 ** -decimal.scale
+    return F.coalesce(F.isnan(reading) | (F.abs(reading) < limit), F.lit(True))
+
+
+def decimal_overflows(kept: DataFrame, readings: DataFrame) -> DataFrame:
+    """(source_file, row_num, column_name, reading) of each kept flight's
+    weather reading that its fact column cannot hold."""
+    too_large = ~(fits(F.col("temperature_2m"), READINGS[0][2]) & fits(F.col("precipitation"), READINGS[1][2])
+                  & fits(F.col("windspeed_10m"), READINGS[2][2]))
+    found = F.filter(F.array(*[
+        F.when(~fits(F.col(source), kind), F.struct(F.lit(name).alias("column_name"), F.col(source).alias("reading")))
+        for name, source, kind in READINGS]), lambda x: x.isNotNull())
+    return attach_weather(kept, readings.filter(too_large)).select(
+        "source_file", "row_num", F.explode(found).alias("o")).select("source_file", "row_num", "o.*")
+
+
+def enrich(numbered: DataFrame, readings: DataFrame, as_delivered: bool = False) -> DataFrame:
+    """Weather, flags, derived measures and the declared fact columns.
+
+    `as_delivered` leaves the weather readings unconverted, so that a
+    constraint check can judge them. Without ids, flight_id is left out.
+    """
     w = attach_weather(numbered, readings)
     cancelled = flag("cancelled_raw")
     return w.select(
-        "flight_id",
+        *[c for c in ("flight_id",) if c in numbered.columns],
         "airline_code",
         F.col("origin_code").alias("origin_airport_code"),
         F.col("dest_code").alias("dest_airport_code"),
@@ -178,9 +213,8 @@ def enrich(numbered: DataFrame, readings: DataFrame) -> DataFrame:
         cancellation_reason("cancellation_code").alias("cancellation_reason"),
         flag("diverted_raw").alias("diverted"),
         is_delayed("arr_delay", cancelled).alias("is_delayed"),
-        F.col("temperature_2m").try_cast(DecimalType(4, 1)).alias("temperature_c"),
-        F.col("precipitation").try_cast(DecimalType(5, 2)).alias("precipitation_mm"),
-        F.col("windspeed_10m").try_cast(DecimalType(5, 2)).alias("windspeed_kmh"),
+        *[(F.col(source) if as_delivered else F.col(source).try_cast(kind)).alias(name)
+          for name, source, kind in READINGS],
         "source_file",
     )
 

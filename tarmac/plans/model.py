@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from copy import copy
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,12 @@ class FlightModel:
         self.spark = spark
         self.raw = RawTables(spark, folder, flight_glob)
 
+    def delivering(self, flights: DataFrame) -> "FlightModel":
+        """The same model with `flights` as its only delivered flight rows."""
+        other = copy(self)
+        other.raw = replace(self.raw, delivered=flights)
+        return other
+
     # bounds -------------------------------------------------------------
     @property
     def airport_bound(self) -> int:
@@ -55,9 +64,14 @@ class FlightModel:
         return facts.classify(facts.prepare_flights(self.raw.flights(with_city=False)),
                               self.membership())
 
-    def fact(self, start: int | Column = 1) -> DataFrame:
+    def fact(self, start: int | Column = 1, as_delivered: bool = False) -> DataFrame:
         numbered = facts.number_kept(self.classified(), start)
-        return facts.enrich(numbered, weather_readings(self.raw.weather_hourly()))
+        return facts.enrich(numbered, weather_readings(self.raw.weather_hourly()), as_delivered)
+
+    def fact_measures(self) -> DataFrame:
+        """The fact without flight_id, which spares numbering the rows."""
+        return facts.enrich(facts.kept_of_accepted(self.classified()),
+                            weather_readings(self.raw.weather_hourly()))
 
     # broadcast-ready dimensions for star joins ----------------------------
     def airline_side(self) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tarmac import schemas
 from tarmac.functions.codes import normalize_code, strip_country_prefix
@@ -100,9 +101,11 @@ def flatten_weather(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     array position; every other row is one reject with its airport, range
     and the body's 'reason' ('?' when absent).
     """
+    # As the only element of an array, a body with text after its object is malformed.
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ArrayType(schemas.WEATHER_BODY))
     parsed = responses.select(
         "airport_iata", "start_date", "end_date",
-        F.from_json("body", schemas.WEATHER_BODY, {"mode": "PERMISSIVE"}).alias("j"),
+        F.when(F.size(alone) == 1, F.try_element_at(alone, F.lit(1))).alias("j"),
         F.get_json_object("body", "$.reason").alias("_reason_text"),
         F.get_json_object("body", "$.hourly").alias("_hourly_text"),
     )

@@ -150,7 +150,7 @@ LEDGER_STATE = _struct(
 # Ledger events: the append-only log behind the current-state view.
 LEDGER_EVENTS = _struct(
     ("file_name", S), ("loaded_at", TimestampType()), ("records_loaded", I),
-    ("status", S), ("error", S), ("seq", L), ("keep_count", B),
+    ("status", S), ("error", S), ("seq", L), ("keep_count", B), ("load_id", S),
 )
 
 WAREHOUSE_TABLES = {

@@ -54,7 +54,7 @@ def glob_filter(column: str, pattern: str):
 
 
 def read_flight_files(spark: SparkSession, folder: str, file_glob: str = "*.csv",
-                      extra_columns: tuple[str, ...] = ()) -> DataFrame:
+                      extra_columns: tuple[str, ...] = (), delivered: DataFrame | None = None) -> DataFrame:
     """The delivered flight rows: source_file, row_num and the loader columns.
 
     Values are unchanged (no trimming or parsing; NaN stays NaN). Only files
@@ -63,8 +63,8 @@ def read_flight_files(spark: SparkSession, folder: str, file_glob: str = "*.csv"
     wanted = ("source_file", "row_num") + schemas.FLIGHT_LOADER_COLUMNS + tuple(extra_columns)
     by_name = {f.name: f for f in schemas.FLIGHT_RECORDS.fields}
     schema = StructType([by_name[c] for c in wanted])
-    df = conform(spark.read.parquet(table_path(folder, "flight_records")), schema,
-                 "flight_records")
+    rows = delivered if delivered is not None else spark.read.parquet(table_path(folder, "flight_records"))
+    df = conform(rows, schema, "flight_records")
     if file_glob not in ("*", None):
         df = df.filter(glob_filter("source_file", file_glob))
     return df
@@ -79,17 +79,19 @@ class RawTables:
     """The raw inputs of the warehouse, read lazily from one folder of tables.
 
     `flight_glob` picks which delivered flight files count (default all
-    names ending in .csv).
+    names ending in .csv). `delivered` replaces the folder's flight rows, for
+    instance by those of one micro-batch.
     """
 
     spark: SparkSession
     folder: str
     flight_glob: str = "*.csv"
+    delivered: DataFrame | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def flights(self, with_city: bool = True) -> DataFrame:
         extra = ("origin_city_name",) if with_city else ()
-        return read_flight_files(self.spark, self.folder, self.flight_glob, extra)
+        return read_flight_files(self.spark, self.folder, self.flight_glob, extra, self.delivered)
 
     def flight_records(self) -> DataFrame:
         return read_table(self.spark, self.folder, "flight_records")
