@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import connected_components, sorted_groups, stored
@@ -120,7 +120,7 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
     return links
 
 
-def _tiles(size: str, band: str) -> F.Column:
+def _tiles(size: str, band: str) -> Column:
     """Tiles of a set: one for a small group; else each block pair of its own and the next band."""
     return F.expr(f"""
         case when {size} <= {TILE_ROWS} then array('') else
