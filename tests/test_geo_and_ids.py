@@ -18,7 +18,7 @@ ZONES = [
     ("Zone/C", 1, [ring((0, 0), (6, 0), (6, 2), (2, 2), (2, 4), (6, 4), (6, 6), (0, 6))]),
     ("Zone/Holed", 2, [ring((10, 0), (16, 0), (16, 6), (10, 6)), ring((12, 2), (14, 2), (14, 4), (12, 4))]),
     ("Zone/B", 3, [ring((20, 0), (26, 0), (26, 6), (20, 6))]),
-    ("Zone/A", 4, [ring((23, 3), (29, 3), (29, 9), (23, 9))]),
+    ("Zone/A", 4, [ring((23, 3), (29, 3), (29, 9), (23, 9)), []]),
 ]
 
 

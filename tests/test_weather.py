@@ -21,6 +21,8 @@ RESPONSES = [
     ("EEE", D, D, '{"hourly": {"time": ["2023-07-01T00:00"'),
     ("FFF", D, D, None),
     ("GGG", D, D, BAD_TIME),
+    ("HHH", D, D, GOOD + " xyz"),
+    ("III", D, D, GOOD + "," + GOOD),
 ]
 
 
@@ -34,7 +36,8 @@ def test_flatten_weather_rows_and_rejects(spark):
     bad_time = obs.filter("airport_iata = 'GGG'").collect()
     assert len(bad_time) == 1 and bad_time[0].observation_datetime is None
     got = sorted((r.airport_iata, r.reason) for r in rejects.collect())
-    assert got == [("BBB", "Rate limit"), ("CCC", "?"), ("DDD", "?"), ("EEE", "?"), ("FFF", "?")]
+    assert got == [("BBB", "Rate limit"), ("CCC", "?"), ("DDD", "?"), ("EEE", "?"), ("FFF", "?"),
+                   ("HHH", "?"), ("III", "?")]
 
 
 def test_first_weather_per_hour_and_duplicates(spark):
