@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.repeats import key_filter, may_hold
 from tarmac.llm.tables import connected_components, sorted_groups, stored
 from tarmac.llm.words import mix, shingle_set
 
@@ -159,7 +160,15 @@ def near_text_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    tiled = docs.join(members, "doc_id").select("tile", "set_id", "text").repartition("tile")
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(members.select(F.xxhash64("doc_id").alias("key"))))
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted.value, batch.column("key").to_numpy())))
+
+    # Most texts have no similar one; leaving them out first keeps them out of the shuffle.
+    similar = docs.withColumn("key", F.xxhash64("doc_id")).mapInArrow(candidates, "doc_id long, text binary, key long")
+    tiled = similar.join(members, "doc_id").select("tile", "set_id", "text").repartition("tile")
     links = tiled.sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
     linked = stored(connected_components(links), "links")
     known = first.join(linked, F.col("node") == F.col("set_id"), "left").select(

@@ -83,8 +83,8 @@ def stretch_keys(texts: DataFrame, windows: Windows) -> DataFrame:
     return texts.select("row_id", "text").mapInArrow(keys, "row_id long, key long")
 
 
-def _filter_of(recurring: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size (16 MB) in which every recurring key has its bit set."""
+def key_filter(recurring: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size (16 MB) in which every key of `recurring` has its bit set."""
     place = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
     words = recurring.groupBy(F.shiftright(place, 6).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
@@ -93,6 +93,12 @@ def _filter_of(recurring: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set: all that the filter was made of, and few others."""
+    place = keys.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+    return (bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+
+
 def _spans(flags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of set flags within stretches of `counts` windows: stretch, first window, end."""
     owner = np.repeat(np.arange(len(counts)), counts)
@@ -111,7 +117,7 @@ def repeated_spans(texts: DataFrame, recurring: DataFrame, windows: Windows,
     hashes of windows and their doc_ids, all equal windows together, and tells
     which are to be marked.
     """
-    bitmap = texts.sparkSession.sparkContext.broadcast(_filter_of(recurring))
+    bitmap = texts.sparkSession.sparkContext.broadcast(key_filter(recurring))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,8 +125,7 @@ def repeated_spans(texts: DataFrame, recurring: DataFrame, windows: Windows,
             for row, text in enumerate(batch.column(2)):
                 data = text.as_py() or b""
                 key, first, count = windows.stretches(data)
-                place = key.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
-                known = (bitmap.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+                known = may_hold(bitmap.value, key)
                 if not known.any():
                     continue
                 key, first, count = key[known], first[known], count[known]
