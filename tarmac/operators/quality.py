@@ -46,16 +46,20 @@ def duplicated_keys(table: DataFrame, key: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("value")))
 
 
-def orphans(child: DataFrame, col: str, parent: DataFrame, key: str,
-            nulls_are_orphans: bool = True, parent_bound: int | None = None) -> DataFrame:
-    """Rows of `child` whose `col` has no parent row, one row; a NULL key
-    counts as an orphan by default (the left-join-IS-NULL formulation)."""
-    keys = parent.select(F.col(key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-    joined = child.select(col).join(broadcast_bounded(keys, parent_bound), F.col(col) == F.col("_k"), "left")
-    missing = F.col("_hit").isNull()
-    if not nulls_are_orphans:
-        missing = missing & F.col(col).isNotNull()
-    return joined.agg(F.count_if(missing).cast("double").alias("value"))
+def with_parent_found(child: DataFrame, col: str, parent: DataFrame, key: str,
+                      parent_bound: int | None = None) -> DataFrame:
+    """Add `<col>_found`: whether some row of `parent` has the value of `col`
+    as its `key`. A NULL is never found. The rows of `child` stay as they are."""
+    keys = parent.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+    joined = child.join(broadcast_bounded(keys, parent_bound), F.col(col) == F.col("_k"), "left")
+    return joined.withColumn(f"{col}_found", F.col("_k").isNotNull()).drop("_k")
+
+
+def orphans(col: str, nulls_are_orphans: bool = True) -> Column:
+    """Rows without a parent, after `with_parent_found`; a NULL key counts as
+    an orphan by default."""
+    missing = ~F.col(f"{col}_found")
+    return count_where(missing if nulls_are_orphans else missing & F.col(col).isNotNull())
 
 
 def coverage_pct(col: str) -> Column:

@@ -3,8 +3,8 @@ dimensions and the fact.
 
 Counts, windows and bands describe one dataset, so they are parameters
 (`SuiteThresholds`); the defaults are the values the warehouse was designed
-for. Each table is scanned once for all of its column rules; duplicate-key
-and foreign-key rules run as their own small plans.
+for. Each table is scanned once for all of its column rules, the foreign keys
+of the fact included; duplicate-key rules run as their own small plans.
 """
 
 from __future__ import annotations
@@ -25,11 +25,22 @@ from tarmac.operators.quality import (
     orphans,
     row_count,
     run_rules,
+    with_parent_found,
 )
 
 Q3_WINDOWS = (("2022-07-01", "2022-09-30"), ("2023-07-01", "2023-09-30"))
 
 
+# Foreign keys of the fact: column, dimension and its key.
+FOREIGN_KEYS = (
+    ("airline_code", "dim_airline", "airline_code"),
+    ("origin_airport_code", "dim_airport", "airport_code"),
+    ("dest_airport_code", "dim_airport", "airport_code"),
+    ("flight_date", "dim_date", "flight_date"),
+    ("weather_category_id", "dim_weather", "category_id"),
+)
+
+
 @dataclass
 class SuiteThresholds:
     airlines: int = 17
@@ -88,11 +99,8 @@ def suite_rules(t: SuiteThresholds) -> list[Rule]:
              count_where(~F.col("is_adverse").cast("int").isin(0, 1)), zero),
         Rule(19, "fact_flights", f"row count >= {t.min_fact_rows}", row_count(),
              lambda v: v >= t.min_fact_rows),
-        Rule(20, "fact_flights", "airline_code exists in dim_airline", None, zero),
-        Rule(21, "fact_flights", "origin_airport_code exists in dim_airport", None, zero),
-        Rule(22, "fact_flights", "dest_airport_code exists in dim_airport", None, zero),
-        Rule(23, "fact_flights", "flight_date exists in dim_date", None, zero),
-        Rule(24, "fact_flights", "weather_category_id exists in dim_weather", None, zero),
+        *(Rule(20 + i, "fact_flights", f"{col} exists in {dim}", orphans(col, t.nulls_are_orphans), zero)
+          for i, (col, dim, _) in enumerate(FOREIGN_KEYS)),
         Rule(25, "fact_flights", "delayed only when arr_delay > 15",
              count_where(F.col("is_delayed") & (F.col("arr_delay") <= 15)), zero),
         Rule(26, "fact_flights", "carrier_delay not NULL", count_where(F.col("carrier_delay").isNull()), zero),
@@ -117,20 +125,12 @@ def run_quality_suite(tables: dict[str, DataFrame], t: SuiteThresholds | None =
     t = t or SuiteThresholds()
     bounds = bounds or {}
     fact = tables["fact_flights"]
-    nulls = t.nulls_are_orphans
+    for col, dim, key in FOREIGN_KEYS:
+        fact = with_parent_found(fact, col, tables[dim], key, bounds.get(dim))
     derived = {
         4: duplicated_keys(tables["dim_airline"], "airline_code"),
         6: duplicated_keys(tables["dim_airport"], "airport_code"),
         12: duplicated_keys(tables["dim_date"], "flight_date"),
         16: duplicated_keys(tables["dim_weather"], "category_id"),
-        20: orphans(fact, "airline_code", tables["dim_airline"], "airline_code", nulls,
-                    bounds.get("dim_airline")),
-        21: orphans(fact, "origin_airport_code", tables["dim_airport"], "airport_code", nulls,
-                    bounds.get("dim_airport")),
-        22: orphans(fact, "dest_airport_code", tables["dim_airport"], "airport_code", nulls,
-                    bounds.get("dim_airport")),
-        23: orphans(fact, "flight_date", tables["dim_date"], "flight_date", nulls,
-                    bounds.get("dim_date")),
-        24: orphans(fact, "weather_category_id", tables["dim_weather"], "category_id", nulls, 13),
     }
-    return run_rules(tables, suite_rules(t), derived)
+    return run_rules({**tables, "fact_flights": fact}, suite_rules(t), derived)

@@ -2,13 +2,14 @@
 
 Jobs that write tables (loads, streams, checkpoints) put them under the
 folder the cluster names in `spark.checkpoint.dir`, which must be shared
-storage on a cluster. Only when that is unset (a laptop or a test) is a
-private temporary folder created and registered instead.
+storage on a cluster. Where it is unset, a session on a single machine gets a
+private temporary folder, and a session on a cluster an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,6 +37,11 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def on_one_machine(master: str) -> bool:
+    """Whether the driver and all tasks of a session run in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if still unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -43,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not on_one_machine(spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
