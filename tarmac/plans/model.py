@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.relational import broadcast_bounded
 from tarmac.plans import dimensions, facts
 from tarmac.plans.weather import weather_readings
+from tarmac.sources import files
 from tarmac.sources.tables import RawTables
 
 
@@ -29,7 +30,21 @@ class FlightModel:
     def delivering(self, flights: DataFrame) -> "FlightModel":
         """The same model with `flights` as its only delivered flight rows."""
         other = copy(self)
-        other.raw = replace(self.raw, delivered=flights)
+        other.raw = replace(self.raw, delivered=flights, listed=None)
+        return other
+
+    def from_files(self, flights: str, airlines: str, airports: str, weather: str) -> "FlightModel":
+        """The same model fed by delivered text files: a folder of flight CSVs,
+        the '^'-separated airline dictionary, and the airport and weather CSVs.
+        New flight files are found by listing their folder. Time-zone shapes
+        and an earlier ledger still come from the folder of tables."""
+        other = copy(self)
+        other.raw = replace(
+            self.raw, delivered=files.scan_flight_csv(self.spark, flights, self.raw.flight_glob),
+            listed=files.list_files(self.spark, flights, self.raw.flight_glob),
+            given={"airline_directory": files.read_airline_file(self.spark, airlines),
+                   "airport_directory": files.read_airport_file(self.spark, airports),
+                   "weather_hourly": files.read_weather_file(self.spark, weather)}, _cache={})
         return other
 
     # bounds -------------------------------------------------------------

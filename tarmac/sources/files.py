@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import LongType, NumericType, StructField, StructType
 
 from tarmac import schemas
 from tarmac.sources.tables import MissingColumnError
@@ -32,11 +32,13 @@ def _null_tokens_to_null(c, tokens):
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                    file_glob: str | None = None,
-                   null_tokens: tuple[str, ...] = PANDAS_NULL_TOKENS) -> DataFrame:
+                   null_tokens: tuple[str, ...] = PANDAS_NULL_TOKENS,
+                   line_breaks: bool = True) -> DataFrame:
     """Read header CSV files, picking the schema's columns by header name
     (case-insensitive) and casting them; numbers go through double so text
-    such as '1.00' reads as an integer."""
-    reader = (spark.read.options(**CSV_OPTIONS).option("sep", sep)
+    such as '1.00' reads as an integer. Where no value holds a line break,
+    `line_breaks=False` lets several tasks share a large file."""
+    reader = (spark.read.options(**CSV_OPTIONS).option("sep", sep).option("multiLine", line_breaks)
               .option("enforceSchema", "false").option("inferSchema", "false"))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -81,7 +83,7 @@ def scan_flight_csv(spark: SparkSession, path: str, file_glob: str = "*.csv",
     cols = schemas.FLIGHT_LOADER_COLUMNS + (("origin_city_name",) if with_city else ())
     by_name = {f.name: f for f in schemas.FLIGHT_RECORDS.fields}
     schema = StructType([by_name[c] for c in cols])
-    df = read_delimited(spark, path, schema, ",", file_glob)
+    df = read_delimited(spark, path, schema, ",", file_glob, line_breaks=False)
     return number_lines(df).withColumnRenamed("_file", "source_file").select(
         "source_file", "row_num", *cols)
 
@@ -94,6 +96,25 @@ def read_airline_file(spark: SparkSession, path: str) -> DataFrame:
         "iata_code", "name", F.col("line_no").cast("long"))
 
 
+def list_files(spark: SparkSession, path: str, file_glob: str = "*.csv") -> DataFrame:
+    """Names (file_name) of the files in a folder, without reading them."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(path)
+            .select(F.col("_metadata.file_name").alias("file_name")))
+
+
+def read_airport_file(spark: SparkSession, path: str) -> DataFrame:
+    """The comma-separated airport dictionary, whose key column is `id`."""
+    schema = StructType([StructField("id", LongType()), *schemas.AIRPORT_DIRECTORY.fields[1:]])
+    return read_delimited(spark, path, schema).drop("_file", "_block", "_pos").withColumnRenamed("id", "airport_id")
+
+
+def read_weather_file(spark: SparkSession, path: str) -> DataFrame:
+    """Downloaded hourly weather with its line number."""
+    schema = StructType([f for f in schemas.WEATHER_HOURLY.fields if f.name != "line_no"])
+    return number_lines(read_delimited(spark, path, schema, line_breaks=False)).withColumn(
+        "line_no", F.col("row_num").cast("long")).drop("_file", "row_num")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a folder with header CSV; NULL is written empty and an empty
     string as "" so both survive a read back."""

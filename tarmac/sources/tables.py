@@ -80,30 +80,44 @@ class RawTables:
 
     `flight_glob` picks which delivered flight files count (default all
     names ending in .csv). `delivered` replaces the folder's flight rows, for
-    instance by those of one micro-batch.
+    instance by those of one micro-batch, and `listed` names their files where
+    that is known without reading them. `given` replaces other tables by name.
     """
 
     spark: SparkSession
     folder: str
     flight_glob: str = "*.csv"
     delivered: DataFrame | None = None
+    listed: DataFrame | None = None
+    given: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict = field(default_factory=dict, repr=False)
 
     def flights(self, with_city: bool = True) -> DataFrame:
         extra = ("origin_city_name",) if with_city else ()
         return read_flight_files(self.spark, self.folder, self.flight_glob, extra, self.delivered)
 
+    def flight_files(self) -> DataFrame:
+        """Distinct names (file_name) of the delivered flight files that count."""
+        if self.listed is not None:
+            return self.listed.filter(glob_filter("file_name", self.flight_glob))
+        return self.flights(with_city=False).select(F.col("source_file").alias("file_name")).distinct()
+
+    def _table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return conform(self.given[name], schemas.RAW_TABLES[name], name)
+        return read_table(self.spark, self.folder, name)
+
     def flight_records(self) -> DataFrame:
         return read_table(self.spark, self.folder, "flight_records")
 
     def airline_directory(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "airline_directory")
+        return self._table("airline_directory")
 
     def airport_directory(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "airport_directory")
+        return self._table("airport_directory")
 
     def weather_hourly(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "weather_hourly")
+        return self._table("weather_hourly")
 
     def weather_responses(self) -> DataFrame:
         return read_table(self.spark, self.folder, "weather_responses")
@@ -115,7 +129,7 @@ class RawTables:
         return read_table(self.spark, self.folder, "load_ledger")
 
     def row_count(self, name: str) -> int:
-        """Row count of a raw table (Parquet footers only, no data scan)."""
+        """Row count of a raw table (from the footers where it is Parquet)."""
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(table_path(self.folder, name)).count()
+            self._cache[name] = self._table(name).count()
         return self._cache[name]
