@@ -1,11 +1,7 @@
-"""Relational building blocks: first row per key, bounded broadcast, code
-universes, unions and duplicate keys.
-"""
+"""Relational building blocks: first row per key, bounded broadcast, code universes."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +35,6 @@ def keep_first(df: DataFrame, keys: list[str] | tuple[str, ...],
             .select(*keys, "_first.*"))
 
 
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    """Concatenate by column name; columns a frame lacks become NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
 def key_universe(df: DataFrame, cols: list[str], name: str = "code") -> DataFrame:
     """Distinct non-NULL values of several columns, in one scan, with a flag
     per column telling where each value occurs."""
@@ -53,16 +44,3 @@ def key_universe(df: DataFrame, cols: list[str], name: str = "code") -> DataFram
     return tagged.groupBy(name).agg(*[
         F.max(F.col("_src") == i).alias(f"as_{c}") for i, c in enumerate(cols)
     ])
-
-
-def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys occurring more than once, with their row count."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-
-
-def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def value_range(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.min(col).alias("min"), F.max(col).alias("max"))

@@ -6,7 +6,6 @@ from copy import copy
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.operators.relational import broadcast_bounded
 from tarmac.plans import dimensions, facts
@@ -103,6 +102,3 @@ class FlightModel:
             dim = dimensions.with_timezones(
                 dimensions.directory_airports(self.raw.airport_directory()), self.raw.zone_shapes())
         return broadcast_bounded(dim, self.airport_bound)
-
-    def weather_side(self) -> DataFrame:
-        return F.broadcast(self.dim_weather())

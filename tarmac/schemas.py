@@ -142,11 +142,6 @@ MATCHED_AIRPORTS = _struct(
     ("latitude_deg", D), ("longitude_deg", D), ("type", S), ("state", S), ("timezone", S),
 )
 
-LEDGER_STATE = _struct(
-    ("file_name", S), ("loaded_at", TimestampType()), ("records_loaded", I),
-    ("status", S), ("error", S),
-)
-
 # Ledger events: the append-only log behind the current-state view.
 LEDGER_EVENTS = _struct(
     ("file_name", S), ("loaded_at", TimestampType()), ("records_loaded", I),

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
-from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +69,6 @@ def read_flight_files(spark: SparkSession, folder: str, file_glob: str = "*.csv"
     return df
 
 
-def matches_glob(name: str, pattern: str) -> bool:
-    return fnmatchcase(name, pattern)
-
-
 @dataclass
 class RawTables:
     """The raw inputs of the warehouse, read lazily from one folder of tables.
