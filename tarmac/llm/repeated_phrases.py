@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.repeats import Windows, identified, repeated_spans, stretch_keys, without_spans
+from tarmac.llm.tables import stored
 
 
-def _after_first(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Windows that also start in a document with a smaller id."""
-    order = np.lexsort((doc_ids, windows))
-    starts = np.append(True, np.diff(windows[order]) != 0)
-    first = doc_ids[order][np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))]
-    later = np.zeros(len(order), bool)
-    later[order] = doc_ids[order] > first
-    return later
-
-
-def remove_repeated_phrases(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_phrases(docs: DataFrame, length: int = 50, crowd: int = 1024) -> DataFrame:
     """Remove each word covered by `length` words that also stand in a document with a smaller doc_id.
 
     `docs` needs doc_id and text; other columns are ignored. Windows are judged
     on the input, not on what is left. Returns doc_id, text (kept words joined
     by one space, as UTF-8 bytes), n_units (words), n_removed and n_spans. Null
     texts have no words. Rows without a doc_id are ignored. Rows that repeat a
-    doc_id are no earlier documents for each other.
+    doc_id are no earlier documents for each other. Passages that stand in
+    `crowd` places or more are spread over many tasks; the result is the same.
     """
     texts = identified(docs.where("doc_id is not null"))
-    windows = Windows(length, max(1, length // 5), of_words=True)
-    recurring = stretch_keys(texts, windows).groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return without_spans(texts, repeated_spans(texts, recurring, windows, _after_first), of_words=True)
+    windows = Windows(length, max(1, length // 5), of_words=True, keeps_first=True)
+    recurring = stored(stretch_keys(texts, windows).groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "phrases")
+    spans = repeated_spans(texts, recurring, recurring.where(F.col("n") >= crowd), windows)
+    return without_spans(texts, spans, of_words=True)

@@ -4,21 +4,22 @@ A window is a fixed number of consecutive units (words or bytes) of one text.
 Each window is filed under the smallest hash of the short runs in it, so equal
 windows are filed together wherever they stand, and neighbouring windows share
 a key. Only stretches under recurring keys are shuffled; they are compared
-there window by window.
+there window by window. Keys that stand in very many places are never gathered:
+their equal stretches are merged first, and their windows are counted apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import stored
-from tarmac.llm.words import byte_codes, run_hashes, word_hashes, word_spans
+from tarmac.llm.words import byte_codes, run_hashes, span_hashes, word_hashes, word_spans
 
 _FILTER_BITS = 27
 _CHUNK_BYTES = 1 << 22
@@ -26,11 +27,19 @@ _CHUNK_BYTES = 1 << 22
 
 @dataclass(frozen=True)
 class Windows:
-    """How texts are cut: windows of `length` words or bytes, filed by runs of `run` of them."""
+    """How texts are cut: windows of `length` words or bytes, filed by runs of `run` of them.
+
+    With `keeps_first`, equal windows are repeats only where a smaller doc_id has one too.
+    """
 
     length: int
     run: int
     of_words: bool
+    keeps_first: bool
+
+    def repeats(self, doc_id: np.ndarray | Column, first: np.ndarray | Column, count: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether something in `doc_id` that stands in `count` places, first in `first`, is a repeat."""
+        return doc_id > first if self.keeps_first else count > 1
 
     def hashes(self, data: bytes) -> np.ndarray:
         return word_hashes(data, lower=False) if self.of_words else byte_codes(data)
@@ -109,30 +118,50 @@ def _spans(flags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner[starts], place[starts], place[ends] + 1
 
 
-def repeated_spans(texts: DataFrame, recurring: DataFrame, windows: Windows,
-                   repeats: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def _repeated_windows(found: np.ndarray, doc_ids: np.ndarray, windows: Windows) -> np.ndarray:
+    """Which of the windows with hashes `found` are repeats."""
+    order = np.lexsort((doc_ids, found))
+    starts = np.flatnonzero(np.append(True, np.diff(found[order]) != 0)[:len(order)])
+    counts = np.diff(np.append(starts, len(order)))
+    repeated = np.zeros(len(order), bool)
+    repeated[order] = windows.repeats(doc_ids[order], np.repeat(doc_ids[order][starts], counts), np.repeat(counts, counts))
+    return repeated
+
+
+def repeated_spans(texts: DataFrame, recurring: DataFrame, crowded: DataFrame, windows: Windows) -> DataFrame:
     """Spans (row_id, start, end), in units, that repeated windows cover.
 
-    `recurring` has the keys (key) that stand in more than one place. `repeats` gets the
-    hashes of windows and their doc_ids, all equal windows together, and tells
-    which are to be marked.
+    `recurring` has the keys (key) that stand in more than one place, and
+    `crowded` those of them that stand in too many for one task.
     """
-    bitmap = texts.sparkSession.sparkContext.broadcast(key_filter(recurring))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = texts.sparkSession
+    crowds = key_filter(crowded)
+    filters = spark.sparkContext.broadcast((key_filter(recurring), crowds))
+
+    def cut(batches: Iterator[pa.RecordBatch], in_crowd: bool) -> Iterator[pa.RecordBatch]:
+        """Stretches under recurring keys; of equal crowded ones, a task gives the piece of text once."""
+        known, crowds = filters.value
+        given = set()
         for batch in batches:
             rows, keys, firsts, counts, pieces = [], [], [], [], []
             for row, text in enumerate(batch.column(2)):
                 data = text.as_py() or b""
                 key, first, count = windows.stretches(data)
-                known = may_hold(bitmap.value, key)
-                if not known.any():
+                wanted = may_hold(known, key) & (may_hold(crowds, key) == in_crowd)
+                if not wanted.any():
                     continue
-                key, first, count = key[known], first[known], count[known]
+                key, first, count = key[wanted], first[wanted], count[wanted]
                 last = first + count + windows.length - 2
                 starts, ends = word_spans(data) if windows.of_words else (None, None)
-                pieces += [data[a:b] for a, b in zip(*((starts[first].tolist(), ends[last].tolist())
-                                                       if windows.of_words else (first.tolist(), (last + 1).tolist())))]
+                bounds = zip(*((starts[first].tolist(), ends[last].tolist())
+                               if windows.of_words else (first.tolist(), (last + 1).tolist())))
+                if in_crowd:
+                    key = span_hashes(windows.hashes(data), first, last + 1).view(np.int64)
+                    for piece_id, (a, b) in zip(key.tolist(), bounds):
+                        pieces.append(None if piece_id in given else data[a:b])
+                        given.add(piece_id)
+                else:
+                    pieces += [data[a:b] for a, b in bounds]
                 rows.append(np.full(len(key), row))
                 keys.append(key)
                 firsts.append(first)
@@ -151,7 +180,7 @@ def repeated_spans(texts: DataFrame, recurring: DataFrame, windows: Windows,
         starts = np.repeat(np.cumsum(units) - units - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         found = run_hashes(windows.hashes(data), windows.length)[starts]
         ids = table["doc_id"].to_numpy()
-        owner, start, end = _spans(repeats(found, np.repeat(ids, counts)), counts)
+        owner, start, end = _spans(_repeated_windows(found, np.repeat(ids, counts), windows), counts)
         return pa.RecordBatch.from_arrays(
             [pa.array(table["row_id"].to_numpy()[owner]), pa.array(first[owner] + start),
              pa.array(first[owner] + end + windows.length - 1)], ["row_id", "start", "end"])
@@ -169,9 +198,47 @@ def repeated_spans(texts: DataFrame, recurring: DataFrame, windows: Windows,
         if held:
             yield mark(held)
 
-    pieces = texts.select("row_id", "doc_id", "text").mapInArrow(
-        cut, "key long, row_id long, doc_id long, first int, windows int, piece binary")
-    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "row_id long, start long, end long")
+    def stretches(in_crowd: bool) -> DataFrame:
+        return texts.select("row_id", "doc_id", "text").mapInArrow(
+            lambda batches: cut(batches, in_crowd), "key long, row_id long, doc_id long, first int, windows int, piece binary")
+
+    spans = stretches(False).repartition("key").sortWithinPartitions("key").mapInArrow(
+        compare, "row_id long, start long, end long")
+    return spans.union(_crowded_spans(stretches(True), windows)) if crowds.any() else spans
+
+
+def _crowded_spans(stretches: DataFrame, windows: Windows) -> DataFrame:
+    """Repeated spans of stretches whose `key` is equal for equal pieces of text.
+
+    A piece that stands elsewhere too is a repeat as a whole. Only the first of
+    equal pieces is compared with others, by counts of its windows.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [run_hashes(windows.hashes(piece.as_py()), windows.length).view(np.int64) for piece in batch.column(3)]
+            picked = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k).take(picked) for k in range(3)),
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *(np.arange(len(f)) for f in found)]).astype(np.int32)),
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["key", "doc_id", "places", "at", "window"])
+
+    places = stored(stretches, "crowded-stretches")
+    pieces = stored(places.groupBy("key").agg(
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("places"), F.max("piece").alias("piece")), "crowded-pieces")
+    cuts = pieces.mapInArrow(cut, "key long, doc_id long, places long, at int, window long")
+    seen = stored(cuts.groupBy("window").agg(
+        F.min("doc_id").alias("first_doc"), F.sum("places").alias("n")).where("n > 1"), "crowded-windows")
+    at = cuts.join(seen, "window").where(windows.repeats(F.col("doc_id"), F.col("first_doc"), F.col("n"))).groupBy("key").agg(
+        F.collect_set("at").alias("at"))
+    runs = F.arrays_zip(F.expr("array_sort(filter(at, x -> not array_contains(at, x - 1)))").alias("start"),
+                        F.expr("array_sort(filter(at, x -> not array_contains(at, x + 1)))").alias("end"))
+    judged = stored(pieces.select("key", "first_doc", "places").join(at.select("key", runs.alias("runs")), "key", "left"),
+                    "crowded-pieces")
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1).alias("end")))
+    return places.drop("piece").join(judged, "key").select("row_id", "first", F.explode(F.when(
+        windows.repeats(F.col("doc_id"), F.col("first_doc"), F.col("places")), whole).otherwise(F.col("runs"))).alias("run")).select(
+        "row_id", (F.col("first") + F.col("run.start")).cast("long").alias("start"),
+        (F.col("first") + F.col("run.end") + windows.length).cast("long").alias("end"))
 
 
 def without_spans(texts: DataFrame, spans: DataFrame, of_words: bool) -> DataFrame:

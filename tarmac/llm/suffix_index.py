@@ -8,7 +8,8 @@ Each suffix is thus rewritten only as often as the index doubles.
 
 from __future__ import annotations
 
-import numpy as np
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +44,12 @@ class SuffixIndex:
             found = found.union(more)
         return found.distinct()
 
-
-def _more_than_once(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    order = np.argsort(windows)
-    same = np.diff(windows[order]) == 0
-    repeated = np.zeros(len(order), bool)
-    repeated[order] = np.append(same, False) | np.append(False, same)
-    return repeated
+    def crowded_keys(self, least: int) -> DataFrame:
+        """Keys of suffixes that occur at least `least` times in one level."""
+        return reduce(DataFrame.union, (level.where(F.col("n") >= least).select("key") for level in self.levels.values()))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 200, batches: int = 4, crowd: int = 1024) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that also starts anywhere else.
 
     `docs` needs doc_id and text; other columns are ignored. Texts are UTF-8
@@ -60,12 +57,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, batches: int = 4)
     may overlap and do not cross texts. Returns doc_id, text (what is left, as
     bytes), n_units (bytes), n_removed and n_spans (maximal removed runs).
     Repeated rows count as texts of their own. The index takes the texts in
-    `batches` parts.
+    `batches` parts. Strings that stand in `crowd` places or more are spread
+    over many tasks; the result is the same.
     """
     texts = identified(docs)
-    windows = Windows(length, max(1, length // 4), of_words=False)
+    windows = Windows(length, max(1, length // 4), of_words=False, keeps_first=False)
     keys = stored(stretch_keys(texts, windows).withColumn("batch", F.pmod("row_id", F.lit(batches))), "suffixes")
     index = SuffixIndex()
     for batch in range(batches):
         index.add(keys.where(F.col("batch") == batch))
-    return without_spans(texts, repeated_spans(texts, index.recurring_keys(), windows, _more_than_once), of_words=False)
+    spans = repeated_spans(texts, index.recurring_keys(), index.crowded_keys(crowd), windows)
+    return without_spans(texts, spans, of_words=False)

@@ -37,7 +37,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the values from each start to its end."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power_table(len(values), False), dtype=np.uint64, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_table(len(values) + 1, True)[starts])
@@ -55,7 +56,7 @@ def word_hashes(data: bytes, lower: bool = True) -> np.ndarray:
     """One hash per word; `lower` makes A-Z equal to a-z."""
     starts, ends = word_spans(data)
     codes = (_LOWER_CODES if lower else _CODES)[np.frombuffer(data, np.uint8)]
-    return _span_hashes(codes, starts, ends)
+    return span_hashes(codes, starts, ends)
 
 
 def byte_codes(data: bytes) -> np.ndarray:
@@ -68,7 +69,7 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     if len(values) < length:
         return np.zeros(0, np.uint64)
     starts = np.arange(len(values) - length + 1)
-    return _span_hashes(values, starts, starts + length)
+    return span_hashes(values, starts, starts + length)
 
 
 def shingle_set(data: bytes, length: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tarmac.llm.repeated_phrases import remove_repeated_phrases
 from tarmac.llm.repeats import smallest_in_reach
@@ -27,10 +28,11 @@ def runs(gone):
     return sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
 
 
-def test_words_of_earlier_documents(spark):
+@pytest.mark.parametrize("crowd", [1024, 12, 2])
+def test_words_of_earlier_documents(spark, crowd):
     texts = made_up_texts()
     docs = spark.createDataFrame([(3 * i, t, "x", 0) for i, t in enumerate(texts)], "doc_id long, text string, key string, start int")
-    got = {r.doc_id: r for r in remove_repeated_phrases(docs, 10).collect()}
+    got = {r.doc_id: r for r in remove_repeated_phrases(docs, 10, crowd).collect()}
     words, seen = [(t or "").encode().split() for t in texts], set()
     for i, w in enumerate(words):
         gone, own = [False] * len(w), [tuple(w[k:k + 10]) for k in range(len(w) - 9)]
@@ -43,10 +45,11 @@ def test_words_of_earlier_documents(spark):
     assert len(got) == len(texts)
 
 
-def test_bytes_that_start_anywhere_else(spark):
+@pytest.mark.parametrize("crowd", [1024, 12, 2])
+def test_bytes_that_start_anywhere_else(spark, crowd):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string")
-    got = {r.doc_id: r for r in remove_repeated_bytes(docs, 40).collect()}
+    got = {r.doc_id: r for r in remove_repeated_bytes(docs, 40, crowd=crowd).collect()}
     data = [(t or "").encode() for t in texts]
     counts = Counter(d[k:k + 40] for d in data for k in range(len(d) - 39))
     for i, d in enumerate(data):
@@ -62,8 +65,9 @@ def test_no_documents_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d")], "doc_id long, text string")
     assert remove_repeated_phrases(docs.limit(0), 3).collect() == []
     assert remove_repeated_bytes(docs.limit(0), 3).collect() == []
-    assert [r.n_removed for r in remove_repeated_phrases(docs, 3).collect()] == [0, 0]
-    assert [r.n_removed for r in remove_repeated_bytes(docs, 3).collect()] == [7, 7, 7]
+    for crowd in (2, 1024):
+        assert [r.n_removed for r in remove_repeated_phrases(docs, 3, crowd).collect()] == [0, 0]
+        assert [r.n_removed for r in remove_repeated_bytes(docs, 3, crowd=crowd).collect()] == [7, 7, 7]
 
 
 def test_sliding_minimum():
