@@ -22,7 +22,8 @@ from tarmac.llm.tables import stored
 from tarmac.llm.words import byte_codes, run_hashes, span_hashes, word_hashes, word_spans
 
 _FILTER_BITS = 27
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 20
+_BATCH_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,13 @@ def identified(docs: DataFrame) -> DataFrame:
                        F.xxhash64("doc_id", "text").alias("row_id"))
 
 
+def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose stretches and windows fit in little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BATCH_ROWS):
+            yield batch.slice(start, _BATCH_ROWS)
+
+
 def stretch_keys(texts: DataFrame, windows: Windows) -> DataFrame:
     """One row (row_id, key) for each place in a text where a key of its windows stands."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +150,7 @@ def repeated_spans(texts: DataFrame, recurring: DataFrame, crowded: DataFrame, w
         """Stretches under recurring keys; of equal crowded ones, a task gives the piece of text once."""
         known, crowds = filters.value
         given = set()
-        for batch in batches:
+        for batch in _in_small_batches(batches):
             rows, keys, firsts, counts, pieces = [], [], [], [], []
             for row, text in enumerate(batch.column(2)):
                 data = text.as_py() or b""
@@ -187,7 +195,7 @@ def repeated_spans(texts: DataFrame, recurring: DataFrame, crowded: DataFrame, w
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
+        for batch in _in_small_batches(batches):
             table = pa.Table.from_batches([batch])
             held = pa.concat_tables([held, table]) if held else table
             keys = held["key"].to_numpy()
@@ -214,7 +222,7 @@ def _crowded_spans(stretches: DataFrame, windows: Windows) -> DataFrame:
     equal pieces is compared with others, by counts of its windows.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_small_batches(batches):
             found = [run_hashes(windows.hashes(piece.as_py()), windows.length).view(np.int64) for piece in batch.column(3)]
             picked = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
             yield pa.RecordBatch.from_arrays(
@@ -228,10 +236,12 @@ def _crowded_spans(stretches: DataFrame, windows: Windows) -> DataFrame:
     cuts = pieces.mapInArrow(cut, "key long, doc_id long, places long, at int, window long")
     seen = stored(cuts.groupBy("window").agg(
         F.min("doc_id").alias("first_doc"), F.sum("places").alias("n")).where("n > 1"), "crowded-windows")
-    at = cuts.join(seen, "window").where(windows.repeats(F.col("doc_id"), F.col("first_doc"), F.col("n"))).groupBy("key").agg(
-        F.collect_set("at").alias("at"))
-    runs = F.arrays_zip(F.expr("array_sort(filter(at, x -> not array_contains(at, x - 1)))").alias("start"),
-                        F.expr("array_sort(filter(at, x -> not array_contains(at, x + 1)))").alias("end"))
+    open_pieces = cuts.where(~windows.repeats(F.col("doc_id"), F.col("doc_id"), F.col("places")))
+    at = open_pieces.join(seen, "window").where(
+        windows.repeats(F.col("doc_id"), F.col("first_doc"), F.col("n"))).groupBy("key").agg(
+        F.array_sort(F.collect_set("at")).alias("at"))
+    runs = F.arrays_zip(F.expr("filter(at, (x, i) -> not get(at, i - 1) <=> x - 1)").alias("start"),
+                        F.expr("filter(at, (x, i) -> not get(at, i + 1) <=> x + 1)").alias("end"))
     judged = stored(pieces.select("key", "first_doc", "places").join(at.select("key", runs.alias("runs")), "key", "left"),
                     "crowded-pieces")
     whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1).alias("end")))
@@ -244,7 +254,7 @@ def _crowded_spans(stretches: DataFrame, windows: Windows) -> DataFrame:
 def without_spans(texts: DataFrame, spans: DataFrame, of_words: bool) -> DataFrame:
     """Each text without its spans: doc_id, text, n_units, n_removed and n_spans (maximal runs)."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_small_batches(batches):
             kept, sizes, removed, runs = [], [], [], []
             for text, found in zip(batch.column(1), batch.column(2)):
                 data, found = text.as_py() or b"", found.values
