@@ -1,11 +1,9 @@
 """Language model by deleted interpolation, trained on and applied to a corpus.
 
-The most frequent words are classes of their own and all others share one. A
-text's probability is the product of its class transitions, times each rarer
-word's probability within the shared class. Both parts mix maximum-likelihood
-estimates of several orders. The mixture weights depend on how often a context
-was seen and are learned by expectation-maximisation on counts of held-out
-documents.
+A word's probability after the word before it mixes the frequency of the pair,
+the frequency of the word and uniform shares. The mixture weights depend on how
+often the word before was seen and are learned by expectation-maximisation on
+counts of held-out documents. Every pair of words of the corpus is counted.
 """
 
 from __future__ import annotations
@@ -20,72 +18,43 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import stored
 from tarmac.llm.words import word_hashes
 
-CLASSES = 1024
-_COMMON_WORDS = 1 << 18
-_CHUNKS = 64
+#: Pairs with at least one in so many of all tokens are looked up in memory, the others by a join.
+_COMMON_PAIRS = 1 << 20
+_BUCKETS = 64
 END = 0x5EED0FE4D
 
 
 def _tokens(text: bytes | None) -> np.ndarray:
-    return np.append(word_hashes(text or b""), np.uint64(END)).view(np.int64)
+    return np.append(word_hashes(text or b""), np.uint64(END))
 
 
-def _token_counts(docs: DataFrame) -> DataFrame:
-    """Counts of tokens per batch of (held, text), apart for held-out documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = np.array(batch.column(0).to_pylist(), bool)
-            texts = [_tokens(t.as_py()) for t in batch.column(1)]
-            for part in (False, True):
-                if chosen := [t for t, h in zip(texts, held) if h == part]:
-                    words, counts = np.unique(np.concatenate(chosen), return_counts=True)
-                    zero = np.zeros(len(words), np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(words), pa.array(zero if part else counts), pa.array(counts if part else zero)],
-                        ["word", "main", "held"])
-
-    return docs.mapInArrow(count, "word long, main long, held long").groupBy("word").agg(
-        F.sum("main").alias("main"), F.sum("held").alias("held"))
+def _pair_keys(tokens: np.ndarray) -> np.ndarray:
+    """One key for each token and the one before it; a text starts after an end."""
+    before = np.roll(tokens, 1)
+    return (((before << np.uint64(1)) | (before >> np.uint64(63))) ^ tokens).view(np.int64)
 
 
-def _classes(tokens: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Class of each token: its place in the sorted array `own`, or len(own)."""
-    place = np.minimum(np.searchsorted(own, tokens), len(own) - 1)
-    return np.where(own[place] == tokens, place, len(own))
-
-
-def _transitions(docs: DataFrame, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class transitions in main and in held-out documents; a text starts after an end."""
-    size = len(own) + 1
-    width = -(-size * size // _CHUNKS)
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """How often each word follows each other in the texts of (part, text), by part.
 
+    Part 0 is learned from, part 1 held out for the weights and part 2 only scored.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, width * _CHUNKS), np.int64)
-        for batch in batches:
-            for held, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                to = _classes(_tokens(text.as_py()), own)
-                np.add.at(totals[int(held)], np.roll(to, 1) * size + to, 1)
-        yield chunks({(part, k): totals[part, k * width:(k + 1) * width] for part in (0, 1) for k in range(_CHUNKS)})
-
-    def chunks(sums: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([part * _CHUNKS + k for part, k in sums], pa.int32()),
-             pa.array([s.astype(np.int64).tobytes() for s in sums.values()], pa.binary())], ["chunk", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
         for batch in batches:
-            for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                key = divmod(chunk, _CHUNKS)
-                sums[key] = sums.get(key, 0) + np.frombuffer(counts.as_py(), np.int64)
-        yield chunks(sums)
+            texts = [_tokens(t.as_py()) for t in batch.column(1)]
+            if not texts:
+                continue
+            tokens, before = np.concatenate(texts), np.concatenate([np.roll(t, 1) for t in texts])
+            part = np.repeat(batch.column(0).to_numpy(), [len(t) for t in texts])
+            _, first, place = np.unique(
+                np.concatenate([_pair_keys(t) for t in texts]), return_index=True, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(before[first].view(np.int64)), pa.array(tokens[first].view(np.int64))]
+                + [pa.array(np.bincount(place[part == k], minlength=len(first))) for k in range(3)],
+                ["before", "word", "main", "held", "other"])
 
-    schema = "chunk int, counts binary"
-    found = np.zeros((2, width * _CHUNKS), np.int64)
-    for chunk, counts in docs.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect():
-        part, k = divmod(chunk, _CHUNKS)
-        found[part, k * width:(k + 1) * width] += np.frombuffer(counts, np.int64)
-    return tuple(f[:size * size].reshape(size, size) for f in found)
+    return docs.mapInArrow(count, "before long, word long, main long, held long, other long").groupBy("before", "word").agg(
+        *(F.sum(c).alias(c) for c in ("main", "held", "other")))
 
 
 def mixture_weights(estimates: np.ndarray, counts: np.ndarray, bucket: np.ndarray, buckets: int, rounds: int = 25) -> np.ndarray:
@@ -104,15 +73,37 @@ def mixture_weights(estimates: np.ndarray, counts: np.ndarray, bucket: np.ndarra
     return weights
 
 
-def _class_estimates(counts: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimates of order 2, 1 and 0 for transitions, and the bucket of each context."""
-    context = counts.sum(1)
-    estimates = np.stack([
-        counts[rows, columns] / np.maximum(context[rows], 1), counts.sum(0)[columns] / max(counts.sum(), 1),
-        np.full(len(rows), 1 / len(counts))], 1)
-    unseen = context[rows] == 0
-    estimates[unseen, 0] = estimates[unseen, 1]
-    return estimates, np.log2(context[rows] + 1).astype(np.int64)
+def _estimates(pair: Column, before: Column, word: Column, tokens: int, kinds: int) -> list[Column]:
+    """A word's probability by its pair, by itself, among all types, and as the type of all unseen words."""
+    alone = word / F.lit(float(max(tokens, 1)))
+    return [F.when(before > 0, pair / before).otherwise(alone), alone, F.lit(1 / (kinds + 1)),
+            F.when(word == 0, 1.0).otherwise(0.0)]
+
+
+def _bucket(before: Column) -> Column:
+    return F.floor(F.log2(before + 1)).cast("int")
+
+
+def _learned_weights(pairs: DataFrame, tokens: int, kinds: int) -> np.ndarray:
+    """Mixture weights per bucket of contexts, from all held-out pairs.
+
+    Pairs whose estimates agree within a tenth are added up first, so that the
+    number of events does not grow with the corpus.
+    """
+    names = ["by_pair", "alone", "uniform", "unseen"]
+    events = pairs.where("held > 0").select(
+        _bucket(F.col("before_main")).alias("bucket"), "held",
+        *(e.alias(n) for e, n in zip(_estimates(*map(F.col, ("main", "before_main", "word_main")), tokens, kinds), names)))
+    steps = [F.round(4 * F.log2(F.col(n) + 1e-18)).alias(f"{n}_step") for n in names[:2]]
+    found = events.groupBy("bucket", *steps).agg(
+        F.sum("held").alias("n"), *((F.sum(F.col(n) * F.col("held")) / F.sum("held")).alias(n) for n in names)).toPandas()
+    bucket = found["bucket"].to_numpy(np.int64)
+    weights = mixture_weights(found[names].to_numpy(float), found["n"].to_numpy(float), bucket, _BUCKETS)
+    if not len(bucket):
+        return weights
+    # Contexts more frequent than any held-out one are weighted like the nearest below.
+    known = np.unique(bucket)
+    return weights[known[np.maximum(np.searchsorted(known, np.arange(_BUCKETS), "right") - 1, 0)]]
 
 
 def score_texts(docs: DataFrame, trains: Column, held: Column) -> DataFrame:
@@ -127,78 +118,65 @@ def score_texts(docs: DataFrame, trains: Column, held: Column) -> DataFrame:
     unigram model) and score. Rows without a doc_id are ignored, and texts with
     the same doc_id count as one. With no training documents all estimates are uniform.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"),
-                       trains.alias("trains"), held.alias("held")).where("doc_id is not null")
-    taught = docs.where("trains").select("held", "text")
-    vocabulary = stored(_token_counts(taught), "vocabulary")
-    common = vocabulary.select("word", (F.col("main") + F.col("held")).alias("n")).orderBy(
-        F.desc("n"), "word").limit(_COMMON_WORDS).toArrow()
-    words, counts = common["word"].to_numpy(), common["n"].to_numpy()
-    own = np.unique(np.append(words[:CLASSES - 2], END))
-    main, held_out = _transitions(taught, own)
-    rows, columns = np.nonzero(held_out)
-    estimates, bucket = _class_estimates(main, rows, columns)
-    weights = mixture_weights(estimates, held_out[rows, columns], bucket, 64)
-    both = main + held_out
-    grid = np.indices(both.shape).reshape(2, -1)
-    estimates, bucket = _class_estimates(both, *grid)
-    transition = np.log10((estimates * weights[bucket]).sum(1)).astype(np.float32).reshape(both.shape)
-
-    rest = vocabulary.where(~F.col("word").isin([int(w) for w in own]))
-    seen = rest.groupBy("main").agg(F.sum("held").alias("held"), F.count("*").alias("types")).toPandas()
-    times, types = seen["main"].to_numpy(float), seen["types"].to_numpy(float)
-    in_main = (times * types).sum()
-
-    def word_estimates(n: np.ndarray, total: float, kinds: float) -> np.ndarray:
-        return np.stack([n / max(total, 1), np.full(len(n), 1 / (kinds + 1)), n == 0], 1)
-
-    mix = mixture_weights(word_estimates(times, in_main, types[times > 0].sum()), seen["held"].to_numpy(float),
-                          np.zeros(len(times), np.int64), 1)[0]
-    sizes = vocabulary.agg(F.coalesce(F.sum(F.col("main") + F.col("held")), F.lit(0)), F.count("*")).first()
-    tokens, kinds = int(sizes[0]), int(sizes[1])
-    rare_tokens, rare_kinds = float(both[:, -1].sum()), float(types.sum())
-
-    order = np.argsort(words)
-    shared = docs.sparkSession.sparkContext.broadcast((own, transition, words[order], counts[order]))
+    docs = docs.select(
+        F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"),
+        F.when(trains & held, 1).when(trains, 0).otherwise(2).alias("part")).where("doc_id is not null")
+    counted = stored(_pair_counts(docs.select("part", "text")), "word-pairs")
+    words = stored(counted.groupBy("word").agg(F.sum("main").alias("main"), F.sum("held").alias("held"),
+                                               F.sum("other").alias("other")), "vocabulary")
+    # Every token is also the one before another, so a word's count is that of the context it gives.
+    of_word, of_before = (words.select(F.col("word").alias(c), F.col("main").alias(f"{c}_main"), F.col("held").alias(f"{c}_held"))
+                          for c in ("word", "before"))
+    key = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
+    pairs = stored(counted.join(of_word, "word").join(of_before, "before").select(
+        key.alias("pair"), "main", "held", "other", "word_main", "word_held", "before_main", "before_held"), "word-pairs")
+
+    seen = F.col("main") + F.col("held")
+    sizes = words.agg(*(F.coalesce(c, F.lit(0)) for c in (
+        F.sum("main"), F.sum(seen), F.sum(seen + F.col("other")), F.count_if(F.col("main") > 0), F.count_if(seen > 0)))).first()
+    in_main, tokens, everything, main_kinds, kinds = map(int, sizes)
+    weights = _learned_weights(pairs, in_main, main_kinds)
+    before, word = (F.col(f"{c}_main") + F.col(f"{c}_held") for c in ("before", "word"))
+    mixed = sum(F.get(F.lit(weights[:, k].tolist()), _bucket(before)) * estimate
+                for k, estimate in enumerate(_estimates(seen, before, word, tokens, kinds)))
+    model = pairs.select("pair", F.log10(mixed).alias("pair_score"), F.log10(word + 1).alias("pair_base"),
+                         (seen + F.col("other") >= everything / _COMMON_PAIRS).alias("common"))
+    common = model.where("common").toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        tuple(common[c].to_numpy() for c in ("pair", "pair_score", "pair_base")))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with what common words give, and one for each of its other words."""
-        own, transition, words, counts = shared.value
+        """A row for each text with what common pairs give, and one for each of its other pairs."""
+        keys, scores, bases = shared.value
         for batch in batches:
-            keys, ids, times, known, base, rare = [], [], [], [], [], []
+            ids, pairs, sums = [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = _tokens(text.as_py())
-                classes = _classes(text, own)
-                place = _classes(text, words) if len(words) else np.zeros(len(text), np.int64)
-                common = place < len(words)
-                n = counts[place[common]].astype(float)
-                apart = classes[common] == len(own)
-                within = np.log10(word_estimates(n[apart], rare_tokens, rare_kinds) @ mix).sum()
-                others, repeats = np.unique(text[~common], return_counts=True)
-                keys.append(np.append(others, hash((doc_id, END))))
-                times.append(np.append(repeats, 0))
-                ids.append(np.full(len(others) + 1, doc_id))
-                nothing = np.zeros(len(others))
-                known.append(np.append(nothing, common.sum()))
-                base.append(np.append(nothing, np.log10(n + 1).sum()))
-                rare.append(np.append(nothing, transition[np.roll(classes, 1), classes].sum(dtype=float) + within))
+                asked = _pair_keys(_tokens(text.as_py()))
+                place = np.searchsorted(keys, asked)
+                found = np.zeros(len(asked), bool)
+                if len(keys):
+                    place = np.minimum(place, len(keys) - 1)
+                    found = keys[place] == asked
+                place, others = place[found], asked[~found]
+                row = np.zeros((len(others) + 1, 4))
+                row[0] = len(asked), np.count_nonzero(bases[place]), bases[place].sum(), scores[place].sum()
+                pairs += [[hash((doc_id, END))], others]
+                ids.append(np.full(len(row), doc_id))
+                sums.append(row)
             if ids:
+                tokens, known, base, total = np.concatenate(sums).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in (ids, keys, times)]
-                    + [pa.array(np.concatenate(known).astype(np.int64)), pa.array(np.concatenate(base)), pa.array(np.concatenate(rare))],
-                    ["doc_id", "word", "times", "known", "base", "score"])
+                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(pairs)), pa.array(tokens.astype(np.int64)),
+                     pa.array(known.astype(np.int64)), pa.array(base), pa.array(total)],
+                    ["doc_id", "pair", "tokens", "known", "base", "score"])
 
     parts = docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, word long, times long, known long, base double, score double")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    within = mix[0] * n / max(rare_tokens, 1.0) + mix[1] / (rare_kinds + 1) + F.when(n == 0, float(mix[2])).otherwise(0.0)
-    return (parts.join(vocabulary.select("word", (F.col("main") + F.col("held")).alias("n")), "word", "left")
-            .groupBy("doc_id").agg(
-                F.sum("known").alias("common"), F.sum("times").alias("others"),
-                F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("others_known"),
-                F.sum(F.col("base") + F.col("times") * F.log10(n + 1)).alias("base"),
-                F.sum(F.col("score") + F.col("times") * F.log10(within)).alias("score"))
-            .select("doc_id", (F.col("common") + F.col("others")).alias("n_tokens"),
-                    (F.col("common") + F.col("others_known")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") - (F.col("common") + F.col("others")) * float(np.log10(tokens + kinds + 1))).alias("base_score"),
-                    "score"))
+        score, "doc_id long, pair long, tokens long, known long, base double, score double")
+    looked_up = parts.join(model.where("not common"), "pair", "left")
+    return looked_up.groupBy("doc_id").agg(
+        F.sum("tokens").alias("n_tokens"),
+        F.sum(F.col("known") + F.when(F.col("pair_base") > 0, 1).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base") + F.coalesce("pair_base", F.lit(0.0))).alias("base"),
+        F.sum(F.col("score") + F.coalesce("pair_score", F.lit(0.0))).alias("score")).select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"), "score")

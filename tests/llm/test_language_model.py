@@ -29,8 +29,7 @@ def made_up_texts():
 
 @pytest.mark.parametrize("common", [4, 1 << 18])
 def test_counts_and_gain_over_unigrams(spark, monkeypatch, common):
-    monkeypatch.setattr(language_model, "_COMMON_WORDS", common)
-    monkeypatch.setattr(language_model, "CLASSES", 20)
+    monkeypatch.setattr(language_model, "_COMMON_PAIRS", common)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, word string, n int")
     got = {r.doc_id: r for r in score_texts(docs, *parts()).collect()}
@@ -53,6 +52,18 @@ def test_one_token_texts_have_total_probability_one(spark):
     assert sum(10 ** got[100 + 4 * k] for k in range(7)) < 1
 
 
+@pytest.mark.parametrize("common", [4, 1 << 20])
+def test_rare_words_give_context(spark, monkeypatch, common):
+    """Each of 3,000 equally rare words is always followed by the same one, which a pair of words shows."""
+    monkeypatch.setattr(language_model, "_COMMON_PAIRS", common)
+    texts = [" ".join(f"x{k} y{k}" for k in range(i % 75, 3000, 75)) for i in range(1200)]
+    shuffled = " ".join(f"x{k} y{(k + 75) % 3000}" for k in range(0, 3000, 75))
+    docs = spark.createDataFrame([*enumerate(texts), (1200, shuffled)], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, *parts()).collect()}
+    assert got[1200].n_known == got[0].n_known == 81
+    assert got[0].score > got[1200].score + 30
+
+
 def test_no_documents(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), *parts()).collect() == []
 
