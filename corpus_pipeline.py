@@ -13,7 +13,7 @@ from tarmac.llm.mixing import in_training_order, mix_sources
 from tarmac.llm.near_texts import near_text_components
 from tarmac.llm.queries import toxicity_lexicon
 from tarmac.llm.sharding import with_shard
-from tarmac.llm.tables import stored
+from tarmac.llm.tables import stored, with_row_number
 from tarmac.llm.toxicity import score_toxicity
 
 
@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with one of 16 shards of nearly equal bytes."""
-    return with_shard(docs)
+    """Documents with their position in training order and one of 16 shards of nearly equal bytes."""
+    return with_shard(with_row_number(docs, "position"))
 
 
 STAGES = [

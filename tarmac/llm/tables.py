@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import new_scratch_folder
@@ -23,6 +23,23 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def with_row_number(table: DataFrame, name: str) -> DataFrame:
+    """Add column `name`: the place of each row, from 0, in a table read from Parquet files.
+
+    Places follow the order in which the rows were written. They are the same
+    in every reading, however Spark packs the files into tasks.
+    """
+    path = F.col("_metadata.file_path")
+    written = [F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).try_cast("long").alias(c)
+               for c, pattern in (("_task", r"^part-(\d+)"), ("_part", r"-c(\d+)\."))]
+    files = table.groupBy(path.alias("_path"), *written).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_task", "_part", "_path").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(files.select("_path", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")), "files")
+    placed = table.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    return placed.join(F.broadcast(starts), "_path").select(
+        *table.columns, (F.col("_start") + F.col("_index")).alias(name))
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cut batches sorted by `key` into one table per key value."""
     held: list[pa.RecordBatch] = []

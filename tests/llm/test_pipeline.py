@@ -1,5 +1,7 @@
 """The corpus pipeline drops what it should and keeps the rest."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -11,6 +13,17 @@ def test_stages_on_a_small_table(spark, small):
         assert kept.columns == docs.columns
         assert 0.5 * before < kept.count() <= before, name
     final = corpus_pipeline.run(spark, small)
-    assert final.columns == [*docs.columns, "shard"]
+    assert final.columns == [*docs.columns, "position", "shard"]
     assert final.select("shard").distinct().count() == 16
     assert final.groupBy("doc_id").count().where("count > 2").count() == 0
+
+
+def test_shards_keep_the_training_order(spark, tmp_path):
+    """Files of unequal size are read out of order, yet positions follow the order of writing."""
+    texts = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.sha2(F.col("id").cast("string"), 256), F.pmod("id", F.lit(7)).cast("int")).alias("text"))
+    texts.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.option(
+        "maxRecordsPerFile", 200).parquet(str(tmp_path / "mixed"))
+    sharded = corpus_pipeline.shard(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert [r.doc_id for r in sharded.orderBy("position").collect()] == list(range(3000))
+    assert sharded.where("position <> doc_id").count() == 0
