@@ -31,17 +31,26 @@ NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "Ava
                    "This work is licensed under", "This project is licensed under", "SPDX-License-Identifier:")
 
 
-def canonical(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation; equal spellings merged, line breaks kept."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©(]*(copyright|\(c\)|©)[^\n]*$", "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+#: A line with a copyright statement, in lower case; sentences may also begin a line with "copyright" or "(c)".
+_STATEMENT = (r"(?m)^[^\p{L}\p{N}\n©(]*(?:©|copyright[ \t:,]*(?:\(c\)|©|[<\[{]|\d{4})"
+              r"|\(c\)[ \t]*(?:copyright[ \t]*)?(?:[<\[{]|\d{4}))[^\n]*$")
+
+
+def _with_kept_spellings(text: Column) -> Column:
     for spelling, kept in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(kept))
     return text
 
 
+def canonical(text: Column) -> Column:
+    """Lower case without copyright statements and punctuation; equal spellings merged, line breaks kept."""
+    text = F.regexp_replace(F.lower(text), _STATEMENT, "")
+    return _with_kept_spellings(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
+
+
 def _digest(canonical_text: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(canonical_text, r"[ \n]+", " ")), 256)
+    """Digest of a whole text, wherever its lines break, also inside a spelling of two words."""
+    return F.sha2(F.trim(_with_kept_spellings(F.regexp_replace(canonical_text, r"[ \n]+", " "))), 256)
 
 
 def known_digests(spark: SparkSession, folder: str | None = None) -> DataFrame:

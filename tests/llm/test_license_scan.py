@@ -1,7 +1,11 @@
 """Licence texts and notices are found in spite of case, punctuation and spelling."""
 
+import re
+import textwrap
 from pathlib import Path
 
+import pytest
+
 import tarmac.llm.license_scan as scan
 
 
@@ -21,3 +25,17 @@ def test_every_text_is_known_under_its_own_id(spark):
     docs = spark.createDataFrame([(i, f.read_text()) for i, f in enumerate(sorted(folder.glob("*.txt")))], "doc_id long, text string")
     got = scan.find_licenses(docs, scan.known_digests(spark)).where("line = 0").orderBy("doc_id").collect()
     assert [r.license_id for r in got] == [f.stem for f in sorted(folder.glob("*.txt"))]
+
+
+@pytest.mark.parametrize("width", [40, 66, 72, 79, 100_000])
+def test_line_breaks_do_not_matter(spark, width):
+    """Every licence is found at any width; copyright statements keep their own lines."""
+    def wrapped(text):
+        return "\n\n".join(
+            part if re.search(r"(?i)copyright (\(c\)|[<\[]|\d)", part)
+            else textwrap.fill(part, width, break_long_words=False, break_on_hyphens=False) for part in re.split(r"\n\s*\n", text))
+    files = sorted((Path(scan.__file__).parent / "licenses").glob("*.txt"))
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC"} <= {f.stem for f in files}
+    docs = spark.createDataFrame([(i, wrapped(f.read_text())) for i, f in enumerate(files)], "doc_id long, text string")
+    got = scan.find_licenses(docs, scan.known_digests(spark)).where("line = 0").orderBy("doc_id").collect()
+    assert [r.license_id for r in got] == [f.stem for f in files]
