@@ -164,11 +164,15 @@ def near_text_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(wanted.value, batch.column("key").to_numpy())))
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column("key").to_numpy())))
+            sets = [shingle_set(text.as_py() or b"", words) for text in batch.column("text")]
+            ids = pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), ids], ["name", "text", "set_id"])
 
     # Most texts have no similar one; leaving them out first keeps them out of the shuffle.
-    similar = docs.withColumn("key", F.xxhash64("doc_id")).mapInArrow(candidates, "doc_id long, text binary, key long")
-    tiled = similar.join(members, "doc_id").select("tile", "set_id", "text").repartition("tile")
+    similar = docs.withColumn("key", F.xxhash64("doc_id")).mapInArrow(candidates, "name long, text binary, set_id long")
+    # The set tells which text is meant, since a doc_id may be missing or repeated.
+    tiled = similar.join(members, "set_id").where(F.col("name").eqNullSafe(F.col("doc_id"))).select("tile", "set_id", "text").repartition("tile")
     links = tiled.sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
     linked = stored(connected_components(links), "links")
     known = first.join(linked, F.col("node") == F.col("set_id"), "left").select(

@@ -46,6 +46,16 @@ def test_groups_equal_brute_force(spark, words, percent):
     assert got == brute_force(rows, words, percent)
 
 
+def test_missing_and_repeated_ids_link_by_text(spark):
+    """Made-up rows: one doc_id has two texts, and one text has no doc_id."""
+    def text(kind, end):
+        return " ".join([*(f"{kind}{i}" for i in range(60)), end])
+    rows = [(1, text("a", "x")), (1, text("b", "x")), (2, text("b", "y")), (3, text("a", "y")), (None, text("c", "x")), (5, text("c", "y"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.component_id) for r in near_text_components(docs).collect())
+    assert got == [(0, 5), (1, 1), (1, 1), (2, 1), (3, 1), (5, 5)]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_text_components(docs).collect() == []
