@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import cube
+from tarmac.plans.loads import build_dimensions
 from tarmac.plans.model import FlightModel
-from tarmac.session import new_scratch_folder
+from tarmac.plans.warehouse import DIMENSION_KEYS
+from tarmac.session import new_scratch_folder, stored
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,10 +65,8 @@ def key_grain_aggregate(spark: SparkSession, folder: str, out: str | None = None
 
 def dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     """Members of each browsable attribute in key order; fails on a repeated key."""
-    m = FlightModel(spark, folder)
+    attributes = {"dim_airline": ("airline_name",), "dim_airport": ("city", "state", "timezone", "type"),
+                  "dim_date": ("year", "quarter", "month", "day_of_week"), "dim_weather": ("weather_category",)}
+    dims = build_dimensions(FlightModel(spark, folder))
     return cube.dimension_members({
-        "dim_airline": (m.dim_airline(), "airline_code", ("airline_name",)),
-        "dim_airport": (m.dim_airport(), "airport_code", ("city", "state", "timezone", "type")),
-        "dim_date": (m.dim_date(), "flight_date", ("year", "quarter", "month", "day_of_week")),
-        "dim_weather": (m.dim_weather(), "category_id", ("weather_category",)),
-    })
+        name: (stored(dims[name], name), DIMENSION_KEYS[name], attrs) for name, attrs in attributes.items()})

@@ -19,7 +19,7 @@ from tarmac.plans import loads
 from tarmac.plans.loads import DEFAULT_RUN_TIME, LEDGER_COLUMNS
 from tarmac.plans.model import FlightModel
 from tarmac.plans.warehouse import Warehouse
-from tarmac.session import new_scratch_folder
+from tarmac.session import new_scratch_folder, stored
 
 
 def _warehouse(spark: SparkSession, root: str | None, purpose: str) -> Warehouse:
@@ -45,7 +45,7 @@ def record_load_results(spark: SparkSession, folder: str, at: dt.datetime = DEFA
     """The ledger after upserting every pending file's outcome."""
     model = FlightModel(spark, folder)
     wh = _seeded(spark, model, root, "record-load-results")
-    return loads.record_load_results(model, wh, at)
+    return loads.record_load_results(model, wh, at).select(*LEDGER_COLUMNS, "error")
 
 
 def mark_loaded(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_RUN_TIME,
@@ -53,9 +53,7 @@ def mark_loaded(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT_RUN_
     """The ledger after merging the pending files in as loaded."""
     model = FlightModel(spark, folder)
     wh = _seeded(spark, model, root, "mark-loaded")
-    delivered = loads.delivered_files(model.raw.flight_records(), model.raw.flight_glob)
-    files = loads.pending_names(delivered, wh.ledger_state())
-    return loads.mark_loaded(wh, files, at).select(*LEDGER_COLUMNS)
+    return loads.mark_loaded(wh, loads.pending_files(model.flight_files(), wh.ledger_state()), at).select(*LEDGER_COLUMNS)
 
 
 def overwrite_dimension(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -100,7 +98,8 @@ def incremental_load(spark: SparkSession, folder: str, at: dt.datetime = DEFAULT
 def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Every constraint violation of the five built tables before writing."""
     m = FlightModel(spark, folder)
-    dims = loads.build_dimensions(m)
+    dims = {name: stored(rows, name) for name, rows in loads.build_dimensions(m).items()}
     checks = [C.check_constraints(dims[name], C.DIMENSION_SPECS[name]) for name in dims]
-    checks.append(C.check_constraints(m.fact(as_delivered=True), C.fact_spec(m.airline_bound, m.airport_bound), dims))
+    fact = stored(m.fact(as_delivered=True), "fact-to-check")
+    checks.append(C.check_constraints(fact, C.fact_spec(m.airline_bound, m.airport_bound), dims))
     return reduce(DataFrame.unionByName, checks)

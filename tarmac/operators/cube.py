@@ -55,7 +55,8 @@ def star_join(fact: DataFrame, dim_airline: DataFrame | None = None,
     """Each fact row with the attributes of the roles asked for.
 
     Left joins on keys that are unique in each dimension, so a fact row is
-    never dropped or repeated and a missing key gives NULL attributes. Date
+    never dropped or repeated and a missing key gives NULL attributes. A fact
+    without flight_id gives star rows without it. Date
     attributes are computed from the date, which is what the date dimension
     holds for every date it lists.
     """
@@ -74,9 +75,8 @@ def star_join(fact: DataFrame, dim_airline: DataFrame | None = None,
         df = df.join(side, "weather_category_id", "left")
     if "date" in roles:
         df = df.select("*", *calendar_attributes("flight_date"))
-    cols = ["flight_id"]
-    if "airline" in roles:
-        cols += ["airline_code", *airline_attrs]
+    cols = [c for c in ("flight_id",) if c in fact.columns]
+    cols += ["airline_code", *(airline_attrs if "airline" in roles else ())]
     for role in ("origin", "dest"):
         cols += [f"{role}_airport_code"] + ([f"{role}_{a}" for a in airport_attrs]
                                             if role in roles else [])
@@ -85,8 +85,6 @@ def star_join(fact: DataFrame, dim_airline: DataFrame | None = None,
     if "weather" in roles:
         cols += list(weather_attrs)
     cols += [m for m in measures if m not in cols]
-    if "airline" not in roles:
-        cols.insert(1, "airline_code")
     return df.select(*cols)
 
 

@@ -25,19 +25,19 @@ MAX_AIRLINE_CODE_LENGTH = 2
 # weather is adverse for flying (category_id, code from, code to,
 # description, category, adverse).
 WEATHER_CATEGORIES = (
-    (0, 0, 0, "Clear sky", "Clear", False),
-    (1, 1, 3, "Clear sky / Mainly clear, partly cloudy, and overcast", "Clear", False),
-    (2, 45, 48, "Fog and depositing rime fog", "Fog", False),
-    (3, 51, 55, "Drizzle: Light, moderate, and dense intensity", "Rain", True),
-    (4, 56, 57, "Freezing Drizzle: Light and dense intensity", "Freezing Rain", True),
-    (5, 61, 65, "Rain: Slight, moderate and heavy intensity", "Rain", True),
-    (6, 66, 67, "Freezing Rain: Light and heavy intensity", "Freezing Rain", True),
-    (7, 71, 75, "Snow fall: Slight, moderate, and heavy intensity", "Snow", True),
-    (8, 77, 77, "Snow grains", "Snow", True),
-    (9, 80, 82, "Rain showers: Slight, moderate, and violent", "Rain", True),
-    (10, 85, 86, "Snow showers slight and heavy", "Snow", True),
-    (11, 95, 95, "Thunderstorm: Slight or moderate", "Storm", True),
-    (12, 96, 99, "Thunderstorm with slight and heavy hail", "Storm", True),
+    (0, 0, 0, "No clouds", "Clear", False),
+    (1, 1, 3, "Few clouds to overcast", "Clear", False),
+    (2, 45, 48, "Fog", "Fog", False),
+    (3, 51, 55, "Drizzle", "Rain", True),
+    (4, 56, 57, "Drizzle that freezes", "Freezing Rain", True),
+    (5, 61, 65, "Steady rain", "Rain", True),
+    (6, 66, 67, "Rain that freezes", "Freezing Rain", True),
+    (7, 71, 75, "Snowfall", "Snow", True),
+    (8, 77, 77, "Grains of snow", "Snow", True),
+    (9, 80, 82, "Showers of rain", "Rain", True),
+    (10, 85, 86, "Showers of snow", "Snow", True),
+    (11, 95, 95, "Thunderstorm without hail", "Storm", True),
+    (12, 96, 99, "Thunderstorm with hail", "Storm", True),
 )
 
 

@@ -128,20 +128,28 @@ def chunk_stats(classified: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
              .agg(F.count(F.lit(1)).alias("_rows"),
                   F.count_if(F.col("kept")).alias("_kept"),
                   F.count_if(F.col("flight_date").isNull()).alias("_bad_dates"),
+                  F.count_if(F.col("kept") & F.col("unfit") if "unfit" in classified.columns else F.lit(False))
+                  .alias("_unfit"),
                   F.count_if(F.col("kept") & F.col("airline_code").isNotNull()
                              & ~F.col("carrier_known")).alias("_bad_carriers")))
     per_file = Window.partitionBy("source_file")
     return stats.withColumn(
         "accepted",
-        (F.sum(F.col("_bad_dates") + F.col("_bad_carriers")).over(per_file) == 0))
+        (F.sum(F.col("_bad_dates") + F.col("_bad_carriers") + F.col("_unfit")).over(per_file) == 0))
 
 
 def file_outcomes(classified: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per delivered file: rows, kept rows, faults and whether it is accepted."""
-    return (chunk_stats(classified, chunk_rows).groupBy("source_file")
+    return outcomes_of(chunk_stats(classified, chunk_rows))
+
+
+def outcomes_of(stats: DataFrame) -> DataFrame:
+    """File outcomes from the counts of `chunk_stats`."""
+    return (stats.groupBy("source_file")
             .agg(F.sum("_rows").alias("rows"), F.sum("_kept").alias("kept_rows"),
                  F.sum("_bad_dates").alias("bad_dates"),
                  F.sum("_bad_carriers").alias("unknown_carrier_rows"),
+                 F.sum("_unfit").alias("unfit_readings"),
                  F.min("accepted").alias("accepted")))
 
 
@@ -149,18 +157,22 @@ def number_kept(classified: DataFrame, start: int | Column = 1,
                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Kept rows of accepted files with gap-free flight_id from `start`, in
     file-name then row order."""
-    tagged = chunked(classified, chunk_rows)
-    stats = chunk_stats(classified, chunk_rows).filter("accepted")
+    return number_counted(classified, chunk_stats(classified, chunk_rows).filter("accepted"), start, chunk_rows)
+
+
+def number_counted(classified: DataFrame, stats: DataFrame, start: int | Column = 1,
+                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Kept rows of the files that `stats` (of `chunk_stats`) holds, numbered from `start`."""
     offsets = chunk_offsets(stats, "source_file", "_kept", start)
-    return number_within_chunks(tagged.filter("kept"), offsets, "source_file", "row_num",
+    return number_within_chunks(chunked(classified, chunk_rows).filter("kept"), offsets, "source_file", "row_num",
                                 "flight_id")
 
 
 def kept_of_accepted(classified: DataFrame) -> DataFrame:
     """Kept rows of accepted files, without ids and without a shuffle of the
-    rows; only the names of rejected files are broadcast."""
+    rows; the planner broadcasts the names of rejected files if they are few."""
     rejected = file_outcomes(classified).filter("not accepted").select("source_file")
-    return classified.filter("kept").join(F.broadcast(rejected), "source_file", "left_anti")
+    return classified.filter("kept").join(rejected, "source_file", "left_anti")
 
 
 #: Fact column, weather reading and decimal type of each stored reading.
@@ -175,15 +187,25 @@ def fits(reading: Column, decimal: DecimalType) -> Column:
     return F.coalesce(F.isnan(reading) | (F.abs(reading) < limit), F.lit(True))
 
 
+def readings_too_large(readings: DataFrame) -> DataFrame:
+    """Hourly readings of which at least one does not fit its fact column."""
+    return readings.filter(~(fits(F.col("temperature_2m"), READINGS[0][2]) & fits(F.col("precipitation"), READINGS[1][2])
+                             & fits(F.col("windspeed_10m"), READINGS[2][2])))
+
+
+def mark_unfit(classified: DataFrame, too_large: DataFrame) -> DataFrame:
+    """Add `unfit`: whether the flight's weather is among the readings that do not fit."""
+    keys = too_large.select("w_airport", "w_date", "w_hour")
+    return attach_weather(classified, keys).withColumnRenamed("weather_matched", "unfit")
+
+
 def decimal_overflows(kept: DataFrame, readings: DataFrame) -> DataFrame:
     """(source_file, row_num, column_name, reading) of each kept flight's
     weather reading that its fact column cannot hold."""
-    too_large = ~(fits(F.col("temperature_2m"), READINGS[0][2]) & fits(F.col("precipitation"), READINGS[1][2])
-                  & fits(F.col("windspeed_10m"), READINGS[2][2]))
     found = F.filter(F.array(*[
         F.when(~fits(F.col(source), kind), F.struct(F.lit(name).alias("column_name"), F.col(source).alias("reading")))
         for name, source, kind in READINGS]), lambda x: x.isNotNull())
-    return attach_weather(kept, readings.filter(too_large)).select(
+    return attach_weather(kept, readings_too_large(readings)).select(
         "source_file", "row_num", F.explode(found).alias("o")).select("source_file", "row_num", "o.*")
 
 

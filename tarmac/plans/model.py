@@ -6,11 +6,13 @@ from copy import copy
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators.relational import broadcast_bounded
 from tarmac.plans import dimensions, facts
 from tarmac.plans.weather import weather_readings
 from tarmac.sources import files
+from tarmac.sources.landing import FlightFolder, Landed, within_names
 from tarmac.sources.tables import RawTables
 
 
@@ -25,27 +27,43 @@ class FlightModel:
     def __init__(self, spark: SparkSession, folder: str, flight_glob: str = "*.csv"):
         self.spark = spark
         self.raw = RawTables(spark, folder, flight_glob)
+        self.arrived: Landed | None = None
 
-    def delivering(self, flights: DataFrame) -> "FlightModel":
-        """The same model with `flights` as its only delivered flight rows."""
+    def delivering(self, arrived: Landed) -> "FlightModel":
+        """The same model with the rows of one micro-batch as its only delivered flights."""
         other = copy(self)
-        other.raw = replace(self.raw, delivered=flights, listed=None)
+        other.raw = replace(self.raw, delivered=arrived.rows, texts=None, _cache={})
+        other.arrived = arrived
         return other
 
     def from_files(self, flights: str, airlines: str, airports: str, weather: str) -> "FlightModel":
         """The same model fed by delivered text files: a folder of flight CSVs,
         the '^'-separated airline dictionary, and the airport and weather CSVs.
-        New flight files are found by listing their folder. Time-zone shapes
-        and an earlier ledger still come from the folder of tables."""
+        The dictionaries and the weather are landed now, the flight files when a
+        load reads them. Time-zone shapes still come from the folder of tables."""
         other = copy(self)
         other.raw = replace(
-            self.raw, delivered=files.scan_flight_csv(self.spark, flights, self.raw.flight_glob),
-            listed=files.list_files(self.spark, flights, self.raw.flight_glob),
+            self.raw, texts=FlightFolder(self.spark, flights, self.raw.flight_glob),
             given={"airline_directory": files.read_airline_file(self.spark, airlines),
                    "airport_directory": files.read_airport_file(self.spark, airports),
                    "weather_hourly": files.read_weather_file(self.spark, weather)}, _cache={})
         return other
 
+    def flight_files(self) -> DataFrame:
+        """Names (file_name) of the delivered flight files."""
+        return self.arrived.files if self.arrived else self.raw.flight_files()
+
+    def arrivals(self, wanted: DataFrame) -> Landed:
+        """The flight rows of the files named in `wanted` (file_name), and what is wrong with those files."""
+        if self.raw.texts is not None:
+            return self.raw.texts.land(wanted)
+        names = wanted.select("file_name")
+        rows = within_names(self.raw.flights(), "source_file", names).join(
+            names.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi")
+        problems = self.arrived.problems.join(names, "file_name", "left_semi") if self.arrived else (
+            names.where("false").withColumn("problem", F.lit("")))
+        return Landed(rows, names, problems)
+
     # bounds -------------------------------------------------------------
     @property
     def airport_bound(self) -> int:

@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,3 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a fresh scratch folder and read it back.
+
+    What follows reads a plain scan: nothing before it is computed twice, lost
+    executors cost no recomputation, and the planner knows the table's size.
+    """
+    path = new_scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

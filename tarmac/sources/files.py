@@ -1,5 +1,5 @@
-"""Delimited-file sources and sinks: delivered flight CSVs, the `^`-separated
-airline file, comma-separated dictionaries, and header-CSV folders.
+"""Delimited-file sources and sinks: the `^`-separated airline file,
+comma-separated dictionaries and weather, and header-CSV folders.
 
 CSV columns are read as strings and picked by header name; every file's
 header is validated against the first (`enforceSchema=False`), so a file with
@@ -8,36 +8,31 @@ a different layout fails instead of binding columns by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, NumericType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, NumericType, StructField, StructType
 
 from tarmac import schemas
+from tarmac.session import stored
 from tarmac.sources.tables import MissingColumnError
 
-# Text that pandas' CSV reader treats as missing by default; the loaders
-# inherited that behaviour, so it is the default here too.
-PANDAS_NULL_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-    "nan", "null",
-)
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
 
-
-def _null_tokens_to_null(c, tokens):
-    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+def typed(text: Column, kind: DataType) -> Column:
+    """A cell's text as a value. Only an empty cell is NULL: text such as 'NA'
+    stays as it is. Numbers go through double, so '1.00' reads as an integer;
+    what is no number where one belongs is NULL."""
+    text = F.nullif(text, F.lit(""))
+    return text.try_cast("double").try_cast(kind) if isinstance(kind, NumericType) else text.try_cast(kind)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                   file_glob: str | None = None,
-                   null_tokens: tuple[str, ...] = PANDAS_NULL_TOKENS,
-                   line_breaks: bool = True) -> DataFrame:
+                   file_glob: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Read header CSV files, picking the schema's columns by header name
-    (case-insensitive) and casting them; numbers go through double so text
-    such as '1.00' reads as an integer. Where no value holds a line break,
-    `line_breaks=False` lets several tasks share a large file."""
+    (case-insensitive) and casting them (see `typed`). Where no value holds a
+    line break, `line_breaks=False` lets several tasks share a large file."""
     reader = (spark.read.options(**CSV_OPTIONS).option("sep", sep).option("multiLine", line_breaks)
               .option("enforceSchema", "false").option("inferSchema", "false"))
     if file_glob:
@@ -47,15 +42,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise MissingColumnError(f"{path}: missing required column(s) {missing}")
-    cols = []
-    for f in schema.fields:
-        c = _null_tokens_to_null(F.col(f"`{present[f.name.lower()]}`"), null_tokens)
-        if isinstance(f.dataType, NumericType):
-            c = c.try_cast("double").try_cast(f.dataType)
-        else:
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols, F.col("_metadata.file_name").alias("_file"),
+    return raw.select(*[typed(F.col(f"`{present[f.name.lower()]}`"), f.dataType).alias(f.name) for f in schema.fields],
+                      F.col("_metadata.file_name").alias("_file"),
                       F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_pos"))
 
@@ -67,7 +55,10 @@ def number_lines(df: DataFrame, file_col: str = "_file") -> DataFrame:
     monotonically increasing ids are consecutive. Counting rows per
     (file, split) and taking a running total over that small table gives each
     split's offset; no window ever holds a whole file, however large it is.
+    The rows are stored first: how Spark splits a file changes with the number
+    of executors, so two readings of the text might disagree.
     """
+    df = stored(df, "landed-lines")
     splits = (df.groupBy(file_col, "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")))
     w = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,17 +68,6 @@ def number_lines(df: DataFrame, file_col: str = "_file") -> DataFrame:
             .drop("_block", "_offset", "_first", "_pos"))
 
 
-def scan_flight_csv(spark: SparkSession, path: str, file_glob: str = "*.csv",
-                    with_city: bool = True) -> DataFrame:
-    """Delivered BTS flight CSVs as flight rows tagged with source_file and row_num."""
-    cols = schemas.FLIGHT_LOADER_COLUMNS + (("origin_city_name",) if with_city else ())
-    by_name = {f.name: f for f in schemas.FLIGHT_RECORDS.fields}
-    schema = StructType([by_name[c] for c in cols])
-    df = read_delimited(spark, path, schema, ",", file_glob, line_breaks=False)
-    return number_lines(df).withColumnRenamed("_file", "source_file").select(
-        "source_file", "row_num", *cols)
-
-
 def read_airline_file(spark: SparkSession, path: str) -> DataFrame:
     """The '^'-separated carrier dictionary with its line number."""
     schema = StructType([f for f in schemas.AIRLINE_DIRECTORY.fields if f.name != "line_no"])
@@ -105,7 +85,8 @@ def list_files(spark: SparkSession, path: str, file_glob: str = "*.csv") -> Data
 def read_airport_file(spark: SparkSession, path: str) -> DataFrame:
     """The comma-separated airport dictionary, whose key column is `id`."""
     schema = StructType([StructField("id", LongType()), *schemas.AIRPORT_DIRECTORY.fields[1:]])
-    return read_delimited(spark, path, schema).drop("_file", "_block", "_pos").withColumnRenamed("id", "airport_id")
+    return stored(read_delimited(spark, path, schema).drop("_file", "_block", "_pos"), "landed-airports").withColumnRenamed(
+        "id", "airport_id")
 
 
 def read_weather_file(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from tarmac import schemas
 
+if TYPE_CHECKING:
+    from tarmac.sources.landing import FlightFolder
+
 
 class MissingColumnError(ValueError):
     """A required input column is absent."""
@@ -75,26 +79,29 @@ class RawTables:
 
     `flight_glob` picks which delivered flight files count (default all
     names ending in .csv). `delivered` replaces the folder's flight rows, for
-    instance by those of one micro-batch, and `listed` names their files where
-    that is known without reading them. `given` replaces other tables by name.
+    instance by those of one micro-batch, and `texts` by those of a folder of
+    delivered CSVs. `given` replaces other tables by name.
     """
 
     spark: SparkSession
     folder: str
     flight_glob: str = "*.csv"
     delivered: DataFrame | None = None
-    listed: DataFrame | None = None
+    texts: FlightFolder | None = None
     given: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict = field(default_factory=dict, repr=False)
 
     def flights(self, with_city: bool = True) -> DataFrame:
         extra = ("origin_city_name",) if with_city else ()
-        return read_flight_files(self.spark, self.folder, self.flight_glob, extra, self.delivered)
+        if self.texts is not None and "flights" not in self._cache:
+            self._cache["flights"] = self.texts.rows()
+        rows = self._cache.get("flights", self.delivered)
+        return read_flight_files(self.spark, self.folder, self.flight_glob, extra, rows)
 
     def flight_files(self) -> DataFrame:
         """Distinct names (file_name) of the delivered flight files that count."""
-        if self.listed is not None:
-            return self.listed.filter(glob_filter("file_name", self.flight_glob))
+        if self.texts is not None:
+            return self.texts.files()
         return self.flights(with_city=False).select(F.col("source_file").alias("file_name")).distinct()
 
     def _table(self, name: str) -> DataFrame:

@@ -4,7 +4,8 @@ from tarmac import schemas
 from tarmac.plans import loads
 from tarmac.plans.model import FlightModel
 from tarmac.plans.warehouse import Warehouse
-from tarmac.sources.files import read_delimited, scan_flight_csv
+from tarmac.sources.files import read_delimited
+from tarmac.sources.landing import scan_flight_csv
 
 
 def _rows(df):
