@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.decontamination import leaked_items
+from tarmac.llm.divergence import divergence
 from tarmac.llm.language_model import score_texts
 from tarmac.llm.license_scan import find_licenses, known_digests
 from tarmac.llm.mixing import mix_sources
 from tarmac.llm.near_texts import near_text_components
 from tarmac.llm.near_vectors import near_vector_components
+from tarmac.llm.packing import pack, token_pieces
+from tarmac.llm.ranked_search import best_documents
 from tarmac.llm.repeated_phrases import remove_repeated_phrases
 from tarmac.llm.sharding import shard_documents
 from tarmac.llm.suffix_index import remove_repeated_bytes
@@ -85,3 +90,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of nearly equal bytes, copies together."""
     return shard_documents(_documents(spark, folder), shards=16)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of each document go in training sequences of 4096.
+
+    `tokenizers` is the folder of tokenizer files, by default $TOKENIZER_DIR.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(_documents(spark, folder), file, size=4096, end_id=1)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size=4096)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best-matching documents for each benchmark item."""
+    return best_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), top=20).select(
+        "item_id", "rank", "doc_id", "score")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set them apart."""
+    return divergence(_documents(spark, folder))
