@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.geo import assign_timezone as _assign_timezone
 from tarmac.plans import weather
+from tarmac.plans.model import FlightModel
 from tarmac.schemas import MATCHED_AIRPORTS
 from tarmac.sources.files import read_csv, write_csv
 from tarmac.sources.tables import RawTables
@@ -54,3 +55,9 @@ def assign_timezone(spark: SparkSession, folder: str) -> DataFrame:
     """The time zone of every directory airport with coordinates."""
     raw = RawTables(spark, folder)
     return _assign_timezone(raw.airport_directory(), raw.zone_shapes(), "airport_id")
+
+
+def weather_gap_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that would fill the hours in which flights found no weather category."""
+    m = FlightModel(spark, folder)
+    return weather.gap_requests(m.fact_measures(), m.airport_side(with_city=False))

@@ -89,7 +89,13 @@ def star_join(fact: DataFrame, dim_airline: DataFrame | None = None,
 
 
 def measure_totals(fact: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
-    """Grand totals: flights and the sixteen summed measures."""
+    """Grand totals: flights and the sixteen summed measures.
+
+    Takes fact rows, or the stored aggregate of `plans.cube_store`.
+    """
+    if "flights" in fact.columns:
+        return fact.agg(F.coalesce(F.sum("flights"), F.lit(0)).alias("flights"), *[
+            F.coalesce(F.sum(m), F.lit(0)).cast(fact.schema[m].dataType).alias(m) for m in measures])
     return fact.agg(F.count(F.lit(1)).alias("flights"), *[measure_sum(fact, m) for m in measures])
 
 
@@ -149,14 +155,21 @@ def date_hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """Month, quarter, year and grand-total rows along year > quarter > month.
 
     Months are always under their year, so July 2022 and July 2023 differ.
+    Takes fact rows, or the stored aggregate of `plans.cube_store`.
     """
+    if "flights" in fact.columns:
+        counts = [F.sum(c).alias(c) for c in ("flights", "delayed", "flagged")]
+        source = ["flights", "arr_delay", "delayed", "flagged"]
+    else:
+        counts = [F.count(F.lit(1)).alias("flights"), F.count_if(F.col("is_delayed")).alias("delayed"),
+                  F.count("is_delayed").alias("flagged")]
+        source = ["arr_delay", "is_delayed"]
     level = (F.when(F.grouping_id() == 0, "month").when(F.grouping_id() == 1, "quarter")
              .when(F.grouping_id() == 3, "year").otherwise("all"))
     totals = (fact.select(F.year("flight_date").alias("year"), F.quarter("flight_date").alias("quarter"),
-                        F.month("flight_date").alias("month"), "arr_delay", "is_delayed")
+                        F.month("flight_date").alias("month"), *source)
             .rollup("year", "quarter", "month")
-            .agg(*_basic_measures(), F.count_if(F.col("is_delayed")).alias("delayed"),
-                 F.count("is_delayed").alias("flagged"), level.alias("level"))
+            .agg(*counts, F.coalesce(F.sum("arr_delay"), F.lit(0.0)).alias("arr_delay_sum"), level.alias("level"))
             .select("level", "year", "quarter", "month", "flights", "arr_delay_sum",
                     "delayed", "flagged"))
     return _or_empty_total(totals, level="all")

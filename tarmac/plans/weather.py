@@ -8,7 +8,7 @@ clock times on both sides and are never converted to UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -192,3 +192,24 @@ def flight_date_range(flights: DataFrame) -> tuple[tuple[str, str], ...]:
     if row is None or row["lo"] is None:
         return ()
     return ((row["lo"].isoformat(), row["hi"].isoformat()),)
+
+
+def gap_requests(fact: DataFrame, airports: DataFrame, fallback_timezone: str = FALLBACK_TIMEZONE) -> DataFrame:
+    """The requests that would fill the hours in which flights found no weather
+    category: one per airport and range of consecutive dates with such hours.
+
+    `airports` is the airport dimension. missing_hours counts each date and hour
+    once, flights every fact row without a category.
+    """
+    hours = fact.where("weather_category_id is null").groupBy("origin_airport_code", "flight_date", "dep_hour").agg(
+        F.count(F.lit(1)).alias("flights"))
+    days = hours.groupBy(F.col("origin_airport_code").alias("airport_code"), "flight_date").agg(
+        F.count(F.lit(1)).alias("missing_hours"), F.sum("flights").alias("flights"))
+    # Within a run of consecutive dates, date minus rank stays the same.
+    rank = F.row_number().over(Window.partitionBy("airport_code").orderBy("flight_date"))
+    ranges = days.withColumn("_run", F.date_sub("flight_date", rank)).groupBy("airport_code", "_run").agg(
+        F.min("flight_date").alias("start_date"), F.max("flight_date").alias("end_date"),
+        F.sum("missing_hours").alias("missing_hours"), F.sum("flights").alias("flights"))
+    return ranges.join(airports.select("airport_code", "latitude", "longitude", "timezone"), "airport_code", "left").select(
+        F.col("airport_code").alias("airport_iata"), "latitude", "longitude", "start_date", "end_date",
+        F.coalesce("timezone", F.lit(fallback_timezone)).alias("timezone"), "missing_hours", "flights")
