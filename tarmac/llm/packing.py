@@ -8,6 +8,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,10 +17,10 @@ from tokenizers import Tokenizer
 from tarmac.llm.bin_completion import Packing, pack_lengths
 from tarmac.llm.tables import stored, with_row_number
 
-_BLANK = re.compile(rb"[ \t-\r]")
-_SLICE = 1 << 22
+_BLANK = re.compile("[ \t-\r]")
+_SLICE = 1 << 23
 _KNOWN_WORDS = 1 << 20
-_ROWS_AT_ONCE = 1 << 23
+_WORDS_AT_ONCE = 1 << 16
 
 
 class WordTokenizer:
@@ -26,25 +28,25 @@ class WordTokenizer:
 
     Each word is tokenised once and remembered. Words met for the first time go
     through the tokenizer together; where each one's tokens end shows by tokens
-    that close a word. If that doesn't add up, they go one by one.
+    that close a part of a word. If that doesn't add up, they go one by one.
     """
 
-    _PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+    _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.known = {"": b""}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        together = [w for w in words if w.isascii() and b"<|" not in w]
+    def _learn(self, words: list[str]) -> None:
+        together = [w for w in words if "<|" not in w]
         if together:
-            ids = self._encode([b" ".join(together).decode("ascii")])[0]
+            ids = self._encode([" ".join(together)])[0]
             ends = np.flatnonzero(self.closes[ids]) + 1
             parts = np.cumsum([1 if w.isalpha() else len(self._PARTS.findall(w.lower())) for w in together])
             if len(ends) == parts[-1] and ends[-1] == len(ids):
@@ -52,22 +54,34 @@ class WordTokenizer:
                 data = ids.tobytes()
                 self.known.update(zip(together, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
         alone = [w for w in words if w not in self.known]
-        self.known.update(zip(alone, (ids.tobytes() for ids in self._encode([w.decode() for w in alone]))))
-
-    def ids(self, text: bytes) -> bytes:
-        """Token ids of a UTF-8 text as little-endian 32-bit numbers."""
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._encode(alone))))
+
+    def ids(self, texts: pa.StringArray) -> list[bytes]:
+        """Token ids of each text as little-endian 32-bit numbers."""
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
+            texts = pc.ascii_lower(texts)
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        if len(self.known) > _KNOWN_WORDS:
+            self.known = {"": b""}
+        new = [w for w in different if w not in self.known]
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            self._learn(new[start:start + _WORDS_AT_ONCE])
+        found = pa.array(list(map(self.known.__getitem__, different)), pa.binary()).take(coded.indices)
+        if not len(found):
+            return [b""] * len(texts)
+        limits = np.frombuffer(found.buffers()[1], np.int32)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        data = found.buffers()[2].to_pybytes()
+        return [data[start:end] for start, end in zip(limits.tolist(), limits[1:].tolist())]
+
+    def long_ids(self, text: str) -> bytes:
+        """As `ids`, for one text of any length."""
         found, start = [], 0
         while start < len(text):
             cut = _BLANK.search(text, start + _SLICE)
             end = cut.start() if cut else len(text)
-            words = text[start:end].split()
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) > _KNOWN_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                self._learn(new)
-            found.append(b"".join(map(self.known.__getitem__, words)))
+            found += self.ids(pa.array([text[start:end]]))
             start = end
         return b"".join(found)
 
@@ -89,24 +103,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: int) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
-            rows, held = [], 0
-            texts = batch.column(1).cast(pa.binary())
-            for i in range(batch.num_rows):
-                data = tokenizer.ids(texts[i].as_py() or b"") + end
-                for piece, at in enumerate(range(0, len(data), 4 * size)):
-                    ids = data[at:at + 4 * size]
-                    rows.append((i, piece, at // 4, len(ids) // 4, ids))
-                    held += len(ids)
-                if held > _ROWS_AT_ONCE:
-                    yield pieces(batch, rows)
-                    rows, held = [], 0
-            if rows:
-                yield pieces(batch, rows)
+            texts = pc.fill_null(batch.column(1), "")
+            ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE
+            limits = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
+            for first, last in zip(limits, limits[1:]):
+                own = texts[first:last]
+                short = (pc.sum(pc.binary_length(own)).as_py() or 0) <= 2 * _SLICE
+                ids = tokenizer.ids(own) if short else map(tokenizer.long_ids, own.to_pylist())
+                yield pieces(batch, [
+                    (i, piece, at // 4, len(data[at:at + 4 * size]) // 4, data[at:at + 4 * size])
+                    for i, data in enumerate((found + end for found in ids), first)
+                    for piece, at in enumerate(range(0, len(data), 4 * size))])
 
     def pieces(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-        places, *columns = zip(*rows)
+        places, *columns = zip(*rows) if rows else [[]] * 5
         return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(places)), *[pa.array(c, t) for c, t in zip(
+            [batch.column(0).take(pa.array(places, pa.int64())), *[pa.array(c, t) for c, t in zip(
                 columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]],
             names=["doc_id", "piece", "start", "length", "ids"])
 
@@ -124,8 +136,9 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     their lengths, and that number decides the sequence. Places are gapless.
     """
     columns = pieces.columns
+    # Sorting reads its input twice, so whatever makes the pieces comes first.
     spread = F.xxhash64(*[F.col(c) for c in columns])
-    ordered = stored(pieces.select("*", spread.alias("_spread")).sort("length", "_spread"), "pieces").drop("_spread")
+    ordered = stored(stored(pieces, "pieces").sort("length", spread), "ordered-pieces")
     counts = np.zeros(size + 1, np.int64)
     for length, count in ordered.groupBy("length").count().collect():
         counts[length] = count
