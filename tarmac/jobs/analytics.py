@@ -6,10 +6,13 @@ Every job takes (spark, folder) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import analytics
+from tarmac.plans import analytics, delay_risk, rotations
 from tarmac.plans.model import FlightModel
+from tarmac.sources.tables import read_flight_files
 
 
 def route_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,3 +112,14 @@ def route_weather_sensitivity(spark: SparkSession, folder: str, min_flagged: int
     """Per route, delay rate under adverse versus benign departure weather."""
     m = FlightModel(spark, folder)
     return analytics.route_weather_sensitivity(m.fact_measures(), m.dim_weather(), min_flagged)
+
+
+def aircraft_delay_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport, how much delay late arriving aircraft carried into their next flight."""
+    flights = read_flight_files(spark, folder, extra_columns=("tail_num",))
+    return rotations.delay_propagation(rotations.flown_legs(flights, FlightModel(spark, folder).airport_side(with_city=False)))
+
+
+def predict_delay_risk(spark: SparkSession, folder: str, since: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """The probability of a late arrival for flights from `since` on, learned from earlier ones."""
+    return delay_risk.delay_risk(FlightModel(spark, folder).fact(), since)
