@@ -137,7 +137,8 @@ class FlightFolder:
     file_glob: str = "*.csv"
 
     def files(self) -> DataFrame:
-        """Names (file_name) of the files now in the folder."""
+        """Names (file_name) of the files now in the folder; files of zero bytes
+        have not been written yet."""
         return list_files(self.spark, self.path, self.file_glob)
 
     def rows(self) -> DataFrame:
@@ -152,7 +153,7 @@ class FlightFolder:
         lines = flight_lines(self.spark.read, self.path, self.file_glob, first_width(self.spark, self.path, self.file_glob))
         landed = land(within_names(lines, "source_file", wanted))
         names = wanted.select("file_name")
-        empty = names.join(landed.files, "file_name", "left_anti").withColumn("problem", F.lit("empty file"))
+        empty = names.join(landed.files, "file_name", "left_anti").withColumn("problem", F.lit("no lines"))
         return Landed(landed.rows.join(names.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi"),
                       names, landed.problems.join(names, "file_name", "left_semi").unionByName(empty))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.geo import assign_timezone
 from tarmac.operators.ids import assign_ids
 from tarmac.schemas import ZONE_SHAPES
+from tarmac.sources.tables import RawTables
 
 
 def ring(*pts):
@@ -37,13 +38,24 @@ def brute_zone(x, y):
     return hits[0] if hits else None
 
 
+def test_every_directory_airport_gets_the_zone_around_it(spark, data_root):
+    raw = RawTables(spark, f"{data_root}/sf0.01")
+    polygons = [(r.timezone, [[p.asDict() for p in ring] for ring in r.rings]) for r in raw.zone_shapes().collect()]
+    airports = raw.airport_directory().where("latitude_deg is not null and longitude_deg is not null").collect()
+    want = {a.airport_id: min((zone for zone, rings in polygons if inside(a.longitude_deg, a.latitude_deg, rings)), default=None)
+            for a in airports}
+    for size in (0.5, 3.0):
+        got = assign_timezone(raw.airport_directory(), raw.zone_shapes(), "airport_id", cell_degrees=size)
+        assert {r.airport_id: r.timezone for r in got.collect()} == want
+
+
 def test_point_in_polygon_matches_brute_force(spark):
     rnd = random.Random(7)
     pts = [(i, rnd.uniform(-2, 31) + 0.0137, rnd.uniform(-2, 11) + 0.0071) for i in range(400)]
     pts += [(1000, None, 3.0), (1001, 5.0, None)]
     points = spark.createDataFrame(pts, "airport_id long, longitude_deg double, latitude_deg double")
     zones = spark.createDataFrame(ZONES, ZONE_SHAPES)
-    got = {r.airport_id: r.timezone for r in assign_timezone(points, zones, "airport_id", band_degrees=0.7).collect()}
+    got = {r.airport_id: r.timezone for r in assign_timezone(points, zones, "airport_id", cell_degrees=0.7).collect()}
     want = {i: brute_zone(x, y) for i, x, y in pts if x is not None and y is not None}
     assert got == want
     assert got[0] is not None or any(v for v in got.values())

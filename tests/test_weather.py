@@ -1,7 +1,9 @@
 import datetime as dt
 
 from tarmac import schemas
-from tarmac.plans.weather import duplicate_weather_keys, first_weather_per_hour, flatten_weather
+from tarmac.plans.model import FlightModel
+from tarmac.plans.weather import duplicate_weather_keys, first_weather_per_hour, flatten_weather, gap_requests
+from tarmac.session import stored
 
 D = dt.date(2023, 7, 1)
 
@@ -51,3 +53,30 @@ def test_first_weather_per_hour_and_duplicates(spark):
     assert first == {("AAA", 5): (2.0, 1), ("BBB", 5): (None, 4)}
     dups = [(r.airport_iata, r.rows, r.distinct_readings) for r in duplicate_weather_keys(w).collect()]
     assert dups == [("AAA", 3, 2)]
+
+
+def test_gap_requests_join_consecutive_days(spark, small):
+    """Ranges against a plain loop over the days with gaps."""
+    model = FlightModel(spark, small)
+    fact = stored(model.fact_measures(), "fact")
+    days, airports = {}, {r.airport_code: r for r in model.dim_airport().collect()}
+    for r in fact.where("weather_category_id is null").collect():
+        days.setdefault((r.origin_airport_code, r.flight_date), []).append(r.dep_hour)
+    want = set()
+    for (code, date), hours in sorted(days.items()):
+        if (code, date - dt.timedelta(days=1)) in days:
+            continue
+        end, missing, flights = date, 0, 0
+        while (code, end) in days:
+            missing, flights = missing + len(set(days[code, end])), flights + len(days[code, end])
+            end += dt.timedelta(days=1)
+        a = airports[code]
+        want.add((code, a.latitude, a.longitude, date, end - dt.timedelta(days=1), a.timezone or "America/New_York", missing, flights))
+    got = gap_requests(fact, model.dim_airport()).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 0
+    assert sum(r.flights for r in got) == fact.where("weather_category_id is null").count()
+    made_up = spark.createDataFrame(
+        [("JFK", dt.date(2022, 7, d), h, None) for d, h in ((1, 5), (1, 5), (1, 6), (2, 0), (4, 1))],
+        "origin_airport_code string, flight_date date, dep_hour int, weather_category_id int")
+    assert [(r.start_date.day, r.end_date.day, r.missing_hours, r.flights) for r in gap_requests(
+        made_up, model.dim_airport()).orderBy("start_date").collect()] == [(1, 2, 3, 4), (4, 4, 1, 1)]
