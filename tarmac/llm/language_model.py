@@ -4,6 +4,9 @@ A word's probability after the word before it mixes the frequency of the pair,
 the frequency of the word and uniform shares. The mixture weights depend on how
 often the word before was seen and are learned by expectation-maximisation on
 counts of held-out documents. Every pair of words of the corpus is counted.
+
+Most pairs occur once. A training text that asks for a pair knows that it occurs,
+so pairs counted once need no row: what no table holds has a count of one.
 """
 
 from __future__ import annotations
@@ -15,46 +18,103 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.repeats import key_filter, may_hold
 from tarmac.llm.tables import stored
 from tarmac.llm.words import word_hashes
 
-#: Pairs with at least one in so many of all tokens are looked up in memory, the others by a join.
+#: Words and pairs, the most frequent ones, that reach every task; the others are joined.
+_COMMON_WORDS = 1 << 20
 _COMMON_PAIRS = 1 << 20
+_WORD_BITS = np.uint64(20)
 _BUCKETS = 64
 END = 0x5EED0FE4D
+_PARTS = ("main", "held", "other")
 
 
 def _tokens(text: bytes | None) -> np.ndarray:
     return np.append(word_hashes(text or b""), np.uint64(END))
 
 
-def _pair_keys(tokens: np.ndarray) -> np.ndarray:
-    """One key for each token and the one before it; a text starts after an end."""
+def _placed(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each asked key stands among the sorted `keys`, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+    place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return place, keys[place] == asked
+
+
+def _pair_keys(tokens: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key for each token and the one before it; a text starts after an end.
+
+    Pairs of common words are named by their places in `words`, others by a hash
+    below zero. Also returns the tokens' places and which are common.
+    """
+    place, common = _placed(words, tokens)
     before = np.roll(tokens, 1)
-    return (((before << np.uint64(1)) | (before >> np.uint64(63))) ^ tokens).view(np.int64)
+    exact = (np.roll(place, 1).astype(np.uint64) << _WORD_BITS) | place.astype(np.uint64)
+    hashed = ((before << np.uint64(1)) | (before >> np.uint64(63))) ^ tokens | np.uint64(1 << 63)
+    return np.where(common & np.roll(common, 1), exact, hashed).view(np.int64), place, common
+
+
+def _spread(pair: np.ndarray) -> np.ndarray:
+    """Pair keys with both words in the highest bits, as the filter of keys wants them."""
+    pair = pair.view(np.uint64)
+    return (pair << np.uint64(44)) ^ (pair << np.uint64(17))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(c).alias(c) for c in _PARTS]
+
+
+def _by_part(place: np.ndarray, part: np.ndarray, many: int) -> list[pa.Array]:
+    return [pa.array(np.bincount(place[part == k], minlength=many)) for k in range(3)]
 
 
-def _pair_counts(docs: DataFrame) -> DataFrame:
-    """How often each word follows each other in the texts of (part, text), by part.
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in the texts of (part, text), by part.
 
     Part 0 is learned from, part 1 held out for the weights and part 2 only scored.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_tokens(t.as_py()) for t in batch.column(1)]
+            if texts:
+                part = np.repeat(batch.column(0).to_numpy(), [len(t) for t in texts])
+                words, place = np.unique(np.concatenate(texts), return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *_by_part(place, part, len(words))], ["word", *_PARTS])
+
+    return docs.mapInArrow(count, "word long, main long, held long, other long").groupBy("word").agg(*_sums())
+
+
+def _pair_counts(docs: DataFrame, vocabulary) -> DataFrame:
+    """How often each word follows each other, by part. `before` and `word` name
+    the two words where at least one is not common."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.value[0]
         for batch in batches:
             texts = [_tokens(t.as_py()) for t in batch.column(1)]
             if not texts:
                 continue
-            tokens, before = np.concatenate(texts), np.concatenate([np.roll(t, 1) for t in texts])
             part = np.repeat(batch.column(0).to_numpy(), [len(t) for t in texts])
-            _, first, place = np.unique(
-                np.concatenate([_pair_keys(t) for t in texts]), return_index=True, return_inverse=True)
+            tokens, before = np.concatenate(texts), np.concatenate([np.roll(t, 1) for t in texts])
+            pairs, first, place = np.unique(
+                np.concatenate([_pair_keys(t, words)[0] for t in texts]), return_index=True, return_inverse=True)
+            common = pairs >= 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(before[first].view(np.int64)), pa.array(tokens[first].view(np.int64))]
-                + [pa.array(np.bincount(place[part == k], minlength=len(first))) for k in range(3)],
-                ["before", "word", "main", "held", "other"])
+                [pa.array(pairs), *[pa.array(t[first].view(np.int64), mask=common) for t in (before, tokens)],
+                 *_by_part(place, part, len(pairs))], ["pair", "before", "word", *_PARTS])
+
+    counted = docs.mapInArrow(count, "pair long, before long, word long, main long, held long, other long")
+    return counted.groupBy("pair").agg(F.max("before").alias("before"), F.max("word").alias("word"), *_sums())
+
 
-    return docs.mapInArrow(count, "before long, word long, main long, held long, other long").groupBy("before", "word").agg(
-        *(F.sum(c).alias(c) for c in ("main", "held", "other")))
+def _frequent(table: DataFrame, most: int) -> Column:
+    """Whether a row is among the most frequent ones; true for at most `most` rows."""
+    total = sum((F.col(c) for c in _PARTS), F.lit(0))
+    steps = table.groupBy(F.least(total, F.lit(1 << 12)).alias("total")).count().toPandas().sort_values("total", ascending=False)
+    fits = steps["total"][steps["count"].cumsum() <= most]
+    everything = table.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0]
+    return total >= (int(fits.min()) if len(fits) else everything / most)
 
 
 def mixture_weights(estimates: np.ndarray, counts: np.ndarray, bucket: np.ndarray, buckets: int, rounds: int = 25) -> np.ndarray:
@@ -73,15 +133,15 @@ def mixture_weights(estimates: np.ndarray, counts: np.ndarray, bucket: np.ndarra
     return weights
 
 
-def _estimates(pair: Column, before: Column, word: Column, tokens: int, kinds: int) -> list[Column]:
+def _estimates(pair: np.ndarray, before: np.ndarray, word: np.ndarray, tokens: int, kinds: int) -> np.ndarray:
     """A word's probability by its pair, by itself, among all types, and as the type of all unseen words."""
-    alone = word / F.lit(float(max(tokens, 1)))
-    return [F.when(before > 0, pair / before).otherwise(alone), alone, F.lit(1 / (kinds + 1)),
-            F.when(word == 0, 1.0).otherwise(0.0)]
+    alone = word / max(tokens, 1)
+    return np.stack([np.where(before > 0, pair / np.maximum(before, 1), alone), alone,
+                     np.full(len(word), 1 / (kinds + 1)), (word == 0).astype(float)], 1)
 
 
-def _bucket(before: Column) -> Column:
-    return F.floor(F.log2(before + 1)).cast("int")
+def _bucket(before: np.ndarray) -> np.ndarray:
+    return np.log2(before + 1.0).astype(np.int64)
 
 
 def _learned_weights(pairs: DataFrame, tokens: int, kinds: int) -> np.ndarray:
@@ -91,12 +151,19 @@ def _learned_weights(pairs: DataFrame, tokens: int, kinds: int) -> np.ndarray:
     number of events does not grow with the corpus.
     """
     names = ["by_pair", "alone", "uniform", "unseen"]
-    events = pairs.where("held > 0").select(
-        _bucket(F.col("before_main")).alias("bucket"), "held",
-        *(e.alias(n) for e, n in zip(_estimates(*map(F.col, ("main", "before_main", "word_main")), tokens, kinds), names)))
-    steps = [F.round(4 * F.log2(F.col(n) + 1e-18)).alias(f"{n}_step") for n in names[:2]]
-    found = events.groupBy("bucket", *steps).agg(
-        F.sum("held").alias("n"), *((F.sum(F.col(n) * F.col("held")) / F.sum("held")).alias(n) for n in names)).toPandas()
+
+    def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            main, held, before, word = (c.to_numpy() for c in batch.columns)
+            estimates = _estimates(main, before, word, tokens, kinds)
+            steps = np.round(4 * np.log2(estimates[:, :2] + 1e-18)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (_bucket(before), *steps.T, held, *(estimates * held[:, None]).T)],
+                ["bucket", "pair_step", "alone_step", "held", *names])
+
+    kinds_of = "bucket long, pair_step long, alone_step long, held long, " + ", ".join(f"{n} double" for n in names)
+    found = pairs.where("held > 0").select("main", "held", "before_main", "word_main").mapInArrow(events, kinds_of).groupBy(
+        "bucket", "pair_step", "alone_step").agg(F.sum("held").alias("n"), *((F.sum(n) / F.sum("held")).alias(n) for n in names)).toPandas()
     bucket = found["bucket"].to_numpy(np.int64)
     weights = mixture_weights(found[names].to_numpy(float), found["n"].to_numpy(float), bucket, _BUCKETS)
     if not len(bucket):
@@ -106,6 +173,26 @@ def _learned_weights(pairs: DataFrame, tokens: int, kinds: int) -> np.ndarray:
     return weights[known[np.maximum(np.searchsorted(known, np.arange(_BUCKETS), "right") - 1, 0)]]
 
 
+def _with_word_counts(pairs: DataFrame, words: DataFrame, vocabulary) -> DataFrame:
+    """Add how often both words of each pair occur in part 0 and in part 1."""
+    columns = [f"{w}_{p}" for w in ("before", "word") for p in ("main", "held")]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, *counts = vocabulary.value
+        for batch in batches:
+            pair = batch.column(0).to_numpy()
+            places = pair >> int(_WORD_BITS), pair & ((1 << int(_WORD_BITS)) - 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c[place]) for place in places for c in counts]],
+                                             ["pair", *_PARTS, *columns])
+
+    named = ", ".join(f"{c} long" for c in ("pair", *_PARTS, *columns))
+    common = pairs.where("pair >= 0").select("pair", *_PARTS).mapInArrow(look_up, named)
+    of_word, of_before = (words.select(F.col("word").alias(c), F.col("main").alias(f"{c}_main"), F.col("held").alias(f"{c}_held"))
+                          for c in ("word", "before"))
+    rare = pairs.where("pair < 0").join(of_word, "word").join(of_before, "before").select("pair", *_PARTS, *columns)
+    return common.unionByName(rare)
+
+
 def score_texts(docs: DataFrame, trains: Column, held: Column) -> DataFrame:
     """Log10 probability of every text under a model learned from the corpus.
 
@@ -118,65 +205,91 @@ def score_texts(docs: DataFrame, trains: Column, held: Column) -> DataFrame:
     unigram model) and score. Rows without a doc_id are ignored, and texts with
     the same doc_id count as one. With no training documents all estimates are uniform.
     """
+    share = docs.sparkSession.sparkContext.broadcast
     docs = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"),
         F.when(trains & held, 1).when(trains, 0).otherwise(2).alias("part")).where("doc_id is not null")
-    counted = stored(_pair_counts(docs.select("part", "text")), "word-pairs")
-    words = stored(counted.groupBy("word").agg(F.sum("main").alias("main"), F.sum("held").alias("held"),
-                                               F.sum("other").alias("other")), "vocabulary")
-    # Every token is also the one before another, so a word's count is that of the context it gives.
-    of_word, of_before = (words.select(F.col("word").alias(c), F.col("main").alias(f"{c}_main"), F.col("held").alias(f"{c}_held"))
-                          for c in ("word", "before"))
-    key = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
-    pairs = stored(counted.join(of_word, "word").join(of_before, "before").select(
-        key.alias("pair"), "main", "held", "other", "word_main", "word_held", "before_main", "before_held"), "word-pairs")
+    words = stored(_word_counts(docs.select("part", "text")), "vocabulary")
+    frequent = words.where(_frequent(words, _COMMON_WORDS)).toArrow()
+    order = np.argsort(frequent["word"].to_numpy().view(np.uint64))
+    vocabulary = share((frequent["word"].to_numpy().view(np.uint64)[order], *(frequent[c].to_numpy()[order] for c in _PARTS[:2])))
+
+    # A pair of common words met once, in part 0, goes without a row.
+    counted = stored(_pair_counts(docs.select("part", "text"), vocabulary).where("pair < 0 or main <> 1 or held + other > 0"), "word-pairs")
+    pairs = stored(_with_word_counts(counted, words, vocabulary), "word-pairs")
 
     seen = F.col("main") + F.col("held")
     sizes = words.agg(*(F.coalesce(c, F.lit(0)) for c in (
-        F.sum("main"), F.sum(seen), F.sum(seen + F.col("other")), F.count_if(F.col("main") > 0), F.count_if(seen > 0)))).first()
-    in_main, tokens, everything, main_kinds, kinds = map(int, sizes)
+        F.sum("main"), F.sum(seen), F.count_if(F.col("main") > 0), F.count_if(seen > 0)))).first()
+    in_main, tokens, main_kinds, kinds = map(int, sizes)
     weights = _learned_weights(pairs, in_main, main_kinds)
-    before, word = (F.col(f"{c}_main") + F.col(f"{c}_held") for c in ("before", "word"))
-    mixed = sum(F.get(F.lit(weights[:, k].tolist()), _bucket(before)) * estimate
-                for k, estimate in enumerate(_estimates(seen, before, word, tokens, kinds)))
-    model = pairs.select("pair", F.log10(mixed).alias("pair_score"), F.log10(word + 1).alias("pair_base"),
-                         (seen + F.col("other") >= everything / _COMMON_PAIRS).alias("common"))
+
+    def mixed(pair: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return np.log10((_estimates(pair, before, word, tokens, kinds) * weights[_bucket(before)]).sum(1))
+
+    def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, count, before, word, common = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(mixed(count, before, word)), pa.array(np.log10(word + 1.0)), pa.array(common)],
+                                             ["pair", "pair_score", "pair_base", "common"])
+
+    model = pairs.select("pair", seen.alias("seen"), (F.col("before_main") + F.col("before_held")).alias("before"),
+                         (F.col("word_main") + F.col("word_held")).alias("word"), _frequent(pairs, _COMMON_PAIRS).alias("common")).mapInArrow(
+        probabilities, "pair long, pair_score double, pair_base double, common boolean")
     common = model.where("common").toArrow().sort_by("pair")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        tuple(common[c].to_numpy() for c in ("pair", "pair_score", "pair_base")))
+    others = stored(model.where("not common").drop("common"), "pair-scores")
+    shared = share(tuple(common[c].to_numpy() for c in ("pair", "pair_score", "pair_base")))
+    key = F.shiftleft("pair", 44).bitwiseXOR(F.shiftleft("pair", 17)).alias("key")
+    bitmap = share(key_filter(others.select(key)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with what common pairs give, and one for each of its other pairs."""
+        """A row for each text with what is known at once, and one for each pair to be joined."""
         keys, scores, bases = shared.value
+        known_words, *counts = vocabulary.value
+        word_counts = sum(counts)
         for batch in batches:
             ids, pairs, sums = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                asked = _pair_keys(_tokens(text.as_py()))
-                place = np.searchsorted(keys, asked)
-                found = np.zeros(len(asked), bool)
-                if len(keys):
-                    place = np.minimum(place, len(keys) - 1)
-                    found = keys[place] == asked
-                place, others = place[found], asked[~found]
-                row = np.zeros((len(others) + 1, 4))
-                row[0] = len(asked), np.count_nonzero(bases[place]), bases[place].sum(), scores[place].sum()
-                pairs += [[hash((doc_id, END))], others]
+            for doc_id, text, part in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                asked, words, _ = _pair_keys(_tokens(text.as_py()), known_words)
+                place, found = _placed(keys, asked)
+                once = ~found & (asked >= 0) & ~may_hold(bitmap.value, _spread(asked)) if part == 0 else np.zeros(len(asked), bool)
+                place, rest = place[found], asked[~found & ~once]
+                before, word = word_counts[np.roll(words, 1)[once]], word_counts[words[once]]
+                row = np.zeros((len(rest) + 1, 4))
+                row[0] = (len(asked), np.count_nonzero(bases[place]) + len(word), bases[place].sum() + np.log10(word + 1.0).sum(),
+                          scores[place].sum() + mixed(np.ones(len(word)), before, word).sum())
+                # The row of the text itself finds no pair: none is this small.
+                pairs += [[np.iinfo(np.int64).min + 1 + doc_id % 4096], rest]
                 ids.append(np.full(len(row), doc_id))
                 sums.append(row)
             if ids:
-                tokens, known, base, total = np.concatenate(sums).T
+                n_tokens, known, base, total = np.concatenate(sums).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(pairs)), pa.array(tokens.astype(np.int64)),
+                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(pairs).astype(np.int64)), pa.array(n_tokens.astype(np.int64)),
                      pa.array(known.astype(np.int64)), pa.array(base), pa.array(total)],
                     ["doc_id", "pair", "tokens", "known", "base", "score"])
 
-    parts = docs.select("doc_id", "text").mapInArrow(
+    def met_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score the pairs that the filter took for recurring ones although they occur once."""
+        word_counts = sum(vocabulary.value[1:])
+        for batch in batches:
+            pair = batch.column(1).to_numpy()
+            before, word = word_counts[pair >> int(_WORD_BITS)], word_counts[pair & ((1 << int(_WORD_BITS)) - 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.log10(word + 1.0)), pa.array(mixed(np.ones(len(word)), before, word))],
+                                             ["doc_id", "base", "score"])
+
+    parts = docs.select("doc_id", "text", "part").mapInArrow(
         score, "doc_id long, pair long, tokens long, known long, base double, score double")
-    looked_up = parts.join(model.where("not common"), "pair", "left")
-    return looked_up.groupBy("doc_id").agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(F.col("pair_base") > 0, 1).otherwise(0)).alias("n_known"),
+    looked_up = stored(parts.join(others, "pair", "left").groupBy(
+        "doc_id", F.when(F.col("pair_score").isNull() & (F.col("pair") >= 0), F.col("pair")).alias("once")).agg(
+        F.sum("tokens").alias("tokens"),
+        F.sum(F.col("known") + F.when(F.col("pair_base") > 0, 1).otherwise(0)).alias("known"),
         F.sum(F.col("base") + F.coalesce("pair_base", F.lit(0.0))).alias("base"),
-        F.sum(F.col("score") + F.coalesce("pair_score", F.lit(0.0))).alias("score")).select(
+        F.sum(F.col("score") + F.coalesce("pair_score", F.lit(0.0))).alias("score")), "text-scores")
+    once = looked_up.where("once is not null").select("doc_id", "once").mapInArrow(met_once, "doc_id long, base double, score double")
+    sums = looked_up.where("once is null").drop("once").unionByName(
+        once.select("doc_id", F.lit(0).alias("tokens"), F.lit(1).alias("known"), "base", "score"))
+    return sums.groupBy("doc_id").agg(
+        F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score")).select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"), "score")

@@ -52,13 +52,13 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def text_probability(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a seventh of them is held out from learning."""
     scored = score_texts(_documents(spark, folder), trains=_fold(7) != 2, held=_fold(7) == 3)
-    return scored.withColumn("held_out", _fold(7) == 2)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 50 words that an earlier document holds."""
     return remove_repeated_phrases(_documents(spark, folder), length=50).select(
-        "doc_id", F.col("n_units").alias("n_words"), "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+        "doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("text", 256).alias("kept_sha256"), "n_spans")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

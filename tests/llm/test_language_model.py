@@ -27,9 +27,10 @@ def made_up_texts():
     return [*texts, None, "", "  ", "New A1 a1\tB1"]
 
 
-@pytest.mark.parametrize("common", [4, 1 << 18])
+@pytest.mark.parametrize("common", [4, 300, 1 << 18])
 def test_counts_and_gain_over_unigrams(spark, monkeypatch, common):
     monkeypatch.setattr(language_model, "_COMMON_PAIRS", common)
+    monkeypatch.setattr(language_model, "_COMMON_WORDS", common)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, word string, n int")
     got = {r.doc_id: r for r in score_texts(docs, *parts()).collect()}
@@ -44,6 +45,21 @@ def test_counts_and_gain_over_unigrams(spark, monkeypatch, common):
     assert sum(r.score for r in tested) > 0.95 * sum(r.base_score for r in tested)
 
 
+def test_scores_do_not_depend_on_what_is_held_in_memory(spark, monkeypatch):
+    """Common, rare and single pairs take different ways to the same score."""
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
+    scores = []
+    for common, every_key in ((4, True), (300, False), (1 << 18, False)):
+        monkeypatch.setattr(language_model, "_COMMON_PAIRS", common)
+        monkeypatch.setattr(language_model, "_COMMON_WORDS", common)
+        if every_key:  # a filter that takes every pair for a recurring one
+            monkeypatch.setattr(language_model, "key_filter", lambda _: np.full(1 << 21, 2**64 - 1, np.uint64))
+        scores.append({r.doc_id: r.score for r in score_texts(docs, *parts()).collect()})
+        monkeypatch.undo()
+    for other in scores[1:]:
+        assert other == pytest.approx(scores[0])
+
+
 def test_one_token_texts_have_total_probability_one(spark):
     """After training, the words that may follow a start share a probability of one."""
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["a b c a b", "b a d", "c a", "a", "a e"] * 3)], "doc_id long, text string")
