@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import analytics, delay_risk, rotations
+from tarmac.plans import analytics, connections, delay_risk, rotations
 from tarmac.plans.model import FlightModel
 from tarmac.sources.tables import read_flight_files
 
@@ -123,3 +123,15 @@ def aircraft_delay_propagation(spark: SparkSession, folder: str) -> DataFrame:
 def predict_delay_risk(spark: SparkSession, folder: str, since: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
     """The probability of a late arrival for flights from `since` on, learned from earlier ones."""
     return delay_risk.delay_risk(FlightModel(spark, folder).fact(), since)
+
+
+def connection_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport and airline, how many planned connections break."""
+    flights = read_flight_files(spark, folder, extra_columns=("op_carrier_fl_num",))
+    return connections.connection_reliability(
+        connections.planned_flights(flights, FlightModel(spark, folder).airport_side(with_city=False)))
+
+
+def explain_delay_change(spark: SparkSession, folder: str, before: int = 2022, after: int = 2023) -> DataFrame:
+    """Each airline's change in delay rate, split into other routes and punctuality."""
+    return analytics.delay_change(FlightModel(spark, folder).fact_measures(), before, after)

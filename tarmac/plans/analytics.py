@@ -291,3 +291,36 @@ def route_weather_sensitivity(fact: DataFrame, dim_weather: DataFrame, min_flagg
                     adverse_rate.alias("adverse_delay_rate_pct"), "benign_flagged",
                     benign_rate.alias("benign_delay_rate_pct"),
                     (adverse_rate - benign_rate).alias("difference_pct")))
+
+
+def delay_change(fact: DataFrame, before: int, after: int) -> DataFrame:
+    """Split each airline's change in delay rate between two years into the effect
+    of flying other routes and that of punctuality on its routes.
+
+    A route flown in one year only has no share in the other and the same rate in
+    both. The two effects add up to the change of the rate.
+    """
+    year = F.year("flight_date")
+    late = F.col("is_delayed").cast("int")
+    routes = fact.where("is_delayed is not null and airline_code is not null").where(year.isin(before, after)).groupBy(
+        "airline_code", "origin_airport_code", "dest_airport_code").agg(*[
+            c.alias(f"{n}_{when}") for when, y in (("before", before), ("after", after))
+            for n, c in (("flights", F.count_if(year == y)), ("delayed", F.coalesce(F.sum(F.when(year == y, late)), F.lit(0))))])
+    totals = routes.groupBy("airline_code").agg(*[
+        F.sum(f"{n}_{when}").alias(f"all_{n}_{when}") for n in ("flights", "delayed") for when in ("before", "after")])
+
+    def ratio(part: str, whole: str) -> Column:
+        return F.try_divide(F.col(part).cast("double"), F.col(whole))
+
+    rates = [100 * ratio(f"delayed_{when}", f"flights_{when}") for when in ("before", "after")]
+    rate_before, rate_after = F.coalesce(*rates), F.coalesce(*rates[::-1])
+    share_before, share_after = (ratio(f"flights_{when}", f"all_flights_{when}") for when in ("before", "after"))
+    keys = ["airline_code", *totals.columns[1:]]
+    return routes.join(totals, "airline_code").groupBy(*keys).agg(
+        F.count_if(F.col("flights_before") == 0).alias("routes_added"), F.count_if(F.col("flights_after") == 0).alias("routes_dropped"),
+        F.round(F.sum((share_after - share_before) * (rate_before + rate_after) / 2), 6).alias("mix_effect"),
+        F.round(F.sum((rate_after - rate_before) * (share_before + share_after) / 2), 6).alias("punctuality_effect")).select(
+        "airline_code", F.col("all_flights_before").alias("flights_before"), F.col("all_flights_after").alias("flights_after"),
+        (100 * ratio("all_delayed_before", "all_flights_before")).alias("rate_before_pct"),
+        (100 * ratio("all_delayed_after", "all_flights_after")).alias("rate_after_pct"),
+        "routes_added", "routes_dropped", "mix_effect", "punctuality_effect")
