@@ -16,11 +16,11 @@ def remove_repeated_phrases(docs: DataFrame, length: int = 50, crowd: int = 1024
     on the input, not on what is left. Returns doc_id, text (kept words joined
     by one space, as UTF-8 bytes), n_units (words), n_removed and n_spans. Null
     texts have no words. Rows without a doc_id are ignored. Rows that repeat a
-    doc_id are no earlier documents for each other. Passages that stand in
-    `crowd` places or more are spread over many tasks; the result is the same.
+    doc_id are no earlier documents for each other. Passages with `crowd`
+    different surroundings or more are spread over several tasks; the result is the same.
     """
     texts = identified(docs.where("doc_id is not null"))
     windows = Windows(length, max(1, length // 5), of_words=True, keeps_first=True)
     recurring = stored(stretch_keys(texts, windows).groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "phrases")
-    spans = repeated_spans(texts, recurring, recurring.where(F.col("n") >= crowd), windows)
+    spans = repeated_spans(texts, recurring, windows, crowd)
     return without_spans(texts, spans, of_words=True)

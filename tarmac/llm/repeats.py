@@ -3,9 +3,9 @@
 A window is a fixed number of consecutive units (words or bytes) of one text.
 Each window is filed under the smallest hash of the short runs in it, so equal
 windows are filed together wherever they stand, and neighbouring windows share
-a key. Only stretches under recurring keys are shuffled; they are compared
-there window by window. Keys that stand in very many places are never gathered:
-their equal stretches are merged first, and their windows are counted apart.
+a key. Of the stretches under recurring keys only hashes are shuffled: equal
+stretches are found by one hash each, and window by window are compared only
+different stretches that share a key, each once.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import stored
-from tarmac.llm.words import byte_codes, run_hashes, span_hashes, word_hashes, word_spans
+from tarmac.llm.words import byte_codes, run_hashes, span_hashes, word_hashes
 
 _FILTER_BITS = 27
 _CHUNK_BYTES = 1 << 20
 _BATCH_ROWS = 512
+_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,9 @@ class Windows:
     def hashes(self, data: bytes) -> np.ndarray:
         return word_hashes(data, lower=False) if self.of_words else byte_codes(data)
 
-    def stretches(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def stretches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keys of a text's stretches, their first window and how many windows each has."""
-        keys = smallest_in_reach(run_hashes(self.hashes(data), self.run), self.length - self.run + 1)
+        keys = smallest_in_reach(run_hashes(hashes, self.run), self.length - self.run + 1)
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         return keys[first].view(np.int64), first, np.diff(np.append(first, len(keys)))
 
@@ -116,16 +117,6 @@ def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _spans(flags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of set flags within stretches of `counts` windows: stretch, first window, end."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(flags)) - np.repeat(np.cumsum(counts) - counts, counts)
-    before = np.append(False, flags[:-1]) & (place > 0)
-    after = np.append(flags[1:], False) & np.append(place[1:] > 0, False)
-    starts, ends = np.flatnonzero(flags & ~before), np.flatnonzero(flags & ~after)
-    return owner[starts], place[starts], place[ends] + 1
-
-
 def _repeated_windows(found: np.ndarray, doc_ids: np.ndarray, windows: Windows) -> np.ndarray:
     """Which of the windows with hashes `found` are repeats."""
     order = np.lexsort((doc_ids, found))
@@ -136,119 +127,124 @@ def _repeated_windows(found: np.ndarray, doc_ids: np.ndarray, windows: Windows)
     return repeated
 
 
-def repeated_spans(texts: DataFrame, recurring: DataFrame, crowded: DataFrame, windows: Windows) -> DataFrame:
-    """Spans (row_id, start, end), in units, that repeated windows cover.
-
-    `recurring` has the keys (key) that stand in more than one place, and
-    `crowded` those of them that stand in too many for one task.
-    """
-    spark = texts.sparkSession
-    crowds = key_filter(crowded)
-    filters = spark.sparkContext.broadcast((key_filter(recurring), crowds))
-
-    def cut(batches: Iterator[pa.RecordBatch], in_crowd: bool) -> Iterator[pa.RecordBatch]:
-        """Stretches under recurring keys; of equal crowded ones, a task gives the piece of text once."""
-        known, crowds = filters.value
-        given = set()
+def _places(texts: DataFrame, recurring, windows: Windows) -> DataFrame:
+    """Where the stretches under recurring keys stand; `whole` is equal for equal stretches."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_small_batches(batches):
-            rows, keys, firsts, counts, pieces = [], [], [], [], []
+            rows, found = [], [np.zeros((4, 0), np.int64)]
             for row, text in enumerate(batch.column(2)):
-                data = text.as_py() or b""
-                key, first, count = windows.stretches(data)
-                wanted = may_hold(known, key) & (may_hold(crowds, key) == in_crowd)
-                if not wanted.any():
-                    continue
+                hashes = windows.hashes(text.as_py() or b"")
+                key, first, count = windows.stretches(hashes)
+                wanted = may_hold(recurring.value, key)
                 key, first, count = key[wanted], first[wanted], count[wanted]
-                last = first + count + windows.length - 2
-                starts, ends = word_spans(data) if windows.of_words else (None, None)
-                bounds = zip(*((starts[first].tolist(), ends[last].tolist())
-                               if windows.of_words else (first.tolist(), (last + 1).tolist())))
-                if in_crowd:
-                    key = span_hashes(windows.hashes(data), first, last + 1).view(np.int64)
-                    for piece_id, (a, b) in zip(key.tolist(), bounds):
-                        pieces.append(None if piece_id in given else data[a:b])
-                        given.add(piece_id)
-                else:
-                    pieces += [data[a:b] for a, b in bounds]
+                whole = span_hashes(hashes, first, first + count + windows.length - 1).view(np.int64)
                 rows.append(np.full(len(key), row))
-                keys.append(key)
-                firsts.append(first)
-                counts.append(count)
+                found.append(np.stack([key, whole, first, count]))
+            picked = pa.array(np.concatenate([np.zeros(0, np.int64), *rows]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(picked), batch.column(1).take(picked), *map(pa.array, np.concatenate(found, 1))],
+                ["row_id", "doc_id", "key", "whole", "first", "windows"])
+
+    return texts.select("row_id", "doc_id", "text").mapInArrow(
+        find, "row_id long, doc_id long, key long, whole long, first long, windows long")
+
+
+def _window_hashes(texts: DataFrame, samples, windows: Windows) -> DataFrame:
+    """The windows of sampled stretches. Those under crowded keys are dealt into parts by their hash."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, crowds = samples.value
+        for batch in _in_small_batches(batches):
+            rows = []
+            for row_id, doc_id, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                hashes = windows.hashes(text or b"")
+                key, first, count = windows.stretches(hashes)
+                end = first + count + windows.length - 1
+                whole = span_hashes(hashes, first, end).view(np.int64)
+                wanted = may_hold(known, whole ^ np.int64(row_id))
+                crowded = may_hold(crowds, key[wanted]).tolist()
+                for k, w, a, b, many in zip(*(x[wanted].tolist() for x in (key, whole, first, end)), crowded):
+                    found = run_hashes(hashes[a:b], windows.length)
+                    part = (found % np.uint64(_PARTS)).astype(np.int64) if many else np.zeros(len(found), np.int64)
+                    for p in np.unique(part).tolist():
+                        at = np.flatnonzero(part == p)
+                        rows.append((k, p, w, doc_id or 0, at.astype(np.int32).tobytes() if many else None, found[at].tobytes()))
             if rows:
-                picked = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), batch.column(0).take(picked), batch.column(1).take(picked),
-                     *(pa.array(np.concatenate(x).astype(np.int32)) for x in (firsts, counts)), pa.array(pieces, pa.binary())],
-                    ["key", "row_id", "doc_id", "first", "windows", "piece"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()] * 2)],
+                    ["key", "part", "whole", "doc_id", "at", "found"])
+
+    return texts.select("row_id", "doc_id", "text").mapInArrow(
+        find, "key long, part long, whole long, doc_id long, at binary, found binary")
+
 
+def _repeated_runs(stretches: DataFrame, windows: Windows) -> DataFrame:
+    """Runs of repeated windows (key, whole, start, end) in different stretches under one key."""
     def mark(table: pa.Table) -> pa.RecordBatch:
-        counts, first = table["windows"].to_numpy().astype(np.int64), table["first"].to_numpy()
-        data = (b"\n" if windows.of_words else b"").join(table["piece"].to_pylist())
-        units = counts + windows.length - 1
-        starts = np.repeat(np.cumsum(units) - units - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        found = run_hashes(windows.hashes(data), windows.length)[starts]
-        ids = table["doc_id"].to_numpy()
-        owner, start, end = _spans(_repeated_windows(found, np.repeat(ids, counts), windows), counts)
+        key, part, whole, doc_id = (table[c].to_numpy() for c in ("key", "part", "whole", "doc_id"))
+        # Of equal stretches only the first counts; a filter may have let more through.
+        new = np.append(True, (np.diff(key) != 0) | (np.diff(part) != 0) | (np.diff(whole) != 0))
+        key, whole, doc_id, table = key[new], whole[new], doc_id[new], table.filter(pa.array(new))
+        found = [np.frombuffer(f, np.uint64) for f in table["found"].to_pylist()]
+        counts = np.array([len(f) for f in found])
+        at = np.concatenate([np.arange(n) if a is None else np.frombuffer(a, np.int32)
+                             for a, n in zip(table["at"].to_pylist(), counts)])
+        owner = np.repeat(np.arange(len(counts)), counts)
+        repeated = _repeated_windows(np.concatenate(found), doc_id[owner], windows)
+        owner, at = owner[repeated], at[repeated]
+        starts = np.append(True, (np.diff(owner) != 0) | (np.diff(at) != 1))[:len(at)]
+        first, last = np.flatnonzero(starts), np.flatnonzero(np.append(starts[1:], True)[:len(at)])
         return pa.RecordBatch.from_arrays(
-            [pa.array(table["row_id"].to_numpy()[owner]), pa.array(first[owner] + start),
-             pa.array(first[owner] + end + windows.length - 1)], ["row_id", "start", "end"])
+            [pa.array(key[owner[first]]), pa.array(whole[owner[first]]), pa.array(at[first], pa.int64()), pa.array(at[last] + 1, pa.int64())],
+            ["key", "whole", "start", "end"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, size = [], 0
         for batch in _in_small_batches(batches):
-            table = pa.Table.from_batches([batch])
-            held = pa.concat_tables([held, table]) if held else table
-            keys = held["key"].to_numpy()
-            if held.nbytes > _CHUNK_BYTES and keys[0] != keys[-1]:
-                cut_at = int(np.searchsorted(keys, keys[-1]))
-                yield mark(held.slice(0, cut_at))
-                held = held.slice(cut_at)
+            held.append(batch)
+            size += batch.nbytes
+            if size > _CHUNK_BYTES:
+                table = pa.Table.from_batches(held)
+                keys, parts = table["key"].to_numpy(), table["part"].to_numpy()
+                last = int(np.flatnonzero((keys != keys[-1]) | (parts != parts[-1])).max(initial=-1)) + 1
+                if last:
+                    yield mark(table.slice(0, last))
+                    held = table.slice(last).to_batches()
+                # A group larger than this is read on until it has doubled.
+                size = 0 if last else -sum(b.nbytes for b in held)
         if held:
-            yield mark(held)
+            yield mark(pa.Table.from_batches(held))
 
-    def stretches(in_crowd: bool) -> DataFrame:
-        return texts.select("row_id", "doc_id", "text").mapInArrow(
-            lambda batches: cut(batches, in_crowd), "key long, row_id long, doc_id long, first int, windows int, piece binary")
+    return stretches.repartition("key", "part").sortWithinPartitions("key", "part", "whole", "doc_id").mapInArrow(
+        compare, "key long, whole long, start long, end long")
 
-    spans = stretches(False).repartition("key").sortWithinPartitions("key").mapInArrow(
-        compare, "row_id long, start long, end long")
-    return spans.union(_crowded_spans(stretches(True), windows)) if crowds.any() else spans
 
+def repeated_spans(texts: DataFrame, recurring: DataFrame, windows: Windows, crowd: int) -> DataFrame:
+    """Spans (row_id, start, end), in units, that repeated windows cover.
 
-def _crowded_spans(stretches: DataFrame, windows: Windows) -> DataFrame:
-    """Repeated spans of stretches whose `key` is equal for equal pieces of text.
-
-    A piece that stands elsewhere too is a repeat as a whole. Only the first of
-    equal pieces is compared with others, by counts of its windows.
+    `recurring` has the keys (key) that stand in more than one place. A stretch
+    that stands elsewhere too is a repeat as a whole. Windows are compared only
+    where different stretches share a key, once for each different stretch. Keys
+    with `crowd` different stretches or more are spread over several tasks.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_small_batches(batches):
-            found = [run_hashes(windows.hashes(piece.as_py()), windows.length).view(np.int64) for piece in batch.column(3)]
-            picked = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k).take(picked) for k in range(3)),
-                 pa.array(np.concatenate([np.zeros(0, np.int64), *(np.arange(len(f)) for f in found)]).astype(np.int32)),
-                 pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["key", "doc_id", "places", "at", "window"])
-
-    places = stored(stretches, "crowded-stretches")
-    pieces = stored(places.groupBy("key").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("places"), F.max("piece").alias("piece")), "crowded-pieces")
-    cuts = pieces.mapInArrow(cut, "key long, doc_id long, places long, at int, window long")
-    seen = stored(cuts.groupBy("window").agg(
-        F.min("doc_id").alias("first_doc"), F.sum("places").alias("n")).where("n > 1"), "crowded-windows")
-    open_pieces = cuts.where(~windows.repeats(F.col("doc_id"), F.col("doc_id"), F.col("places")))
-    at = open_pieces.join(seen, "window").where(
-        windows.repeats(F.col("doc_id"), F.col("first_doc"), F.col("n"))).groupBy("key").agg(
-        F.array_sort(F.collect_set("at")).alias("at"))
-    runs = F.arrays_zip(F.expr("filter(at, (x, i) -> not get(at, i - 1) <=> x - 1)").alias("start"),
-                        F.expr("filter(at, (x, i) -> not get(at, i + 1) <=> x + 1)").alias("end"))
-    judged = stored(pieces.select("key", "first_doc", "places").join(at.select("key", runs.alias("runs")), "key", "left"),
-                    "crowded-pieces")
-    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("windows") - 1).alias("end")))
-    return places.drop("piece").join(judged, "key").select("row_id", "first", F.explode(F.when(
-        windows.repeats(F.col("doc_id"), F.col("first_doc"), F.col("places")), whole).otherwise(F.col("runs"))).alias("run")).select(
-        "row_id", (F.col("first") + F.col("run.start")).cast("long").alias("start"),
-        (F.col("first") + F.col("run.end") + windows.length).cast("long").alias("end"))
+    share = texts.sparkSession.sparkContext.broadcast
+    places = stored(_places(texts, share(key_filter(recurring)), windows), "stretches")
+    kinds = stored(places.groupBy("key", "whole").agg(
+        F.count("*").alias("places"), F.min(F.struct("doc_id", "row_id")).alias("first"), F.max("windows").alias("windows")), "stretch-kinds")
+    # One run is in so many windows at most; a longer stretch holds it twice and may repeat itself.
+    reach = windows.length - windows.run + 1
+    shared = stored(kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.max("windows").alias("windows")).where(
+        (F.col("kinds") > 1) | (F.col("windows") > reach)).drop("windows"), "shared-keys")
+    samples = kinds.join(shared, "key", "left_semi").select(F.col("whole").bitwiseXOR(F.col("first.row_id")).alias("key"))
+    filters = share((key_filter(samples), key_filter(shared.where(F.col("kinds") >= crowd))))
+    runs = _repeated_runs(_window_hashes(texts, filters, windows), windows).groupBy("key", "whole").agg(
+        F.collect_list(F.struct("start", "end")).alias("runs"))
+    judged = stored(kinds.join(runs, ["key", "whole"], "left").select(
+        "key", "whole", "places", F.col("first.doc_id").alias("first_doc"), "runs").where("places > 1 or runs is not null"), "stretch-kinds")
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("windows").alias("end")))
+    return places.join(judged, ["key", "whole"]).select("row_id", "first", F.explode(F.when(
+        windows.repeats(F.col("doc_id"), F.col("first_doc"), F.col("places")), everything).otherwise(F.col("runs"))).alias("run")).select(
+        "row_id", (F.col("first") + F.col("run.start")).alias("start"),
+        (F.col("first") + F.col("run.end") + windows.length - 1).alias("end"))
 
 
 def without_spans(texts: DataFrame, spans: DataFrame, of_words: bool) -> DataFrame:

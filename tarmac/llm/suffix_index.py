@@ -8,8 +8,6 @@ Each suffix is thus rewritten only as often as the index doubles.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +42,6 @@ class SuffixIndex:
             found = found.union(more)
         return found.distinct()
 
-    def crowded_keys(self, least: int) -> DataFrame:
-        """Keys of suffixes that occur at least `least` times in one level."""
-        return reduce(DataFrame.union, (level.where(F.col("n") >= least).select("key") for level in self.levels.values()))
-
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, batches: int = 4, crowd: int = 1024) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that also starts anywhere else.
@@ -57,8 +51,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, batches: int = 4,
     may overlap and do not cross texts. Returns doc_id, text (what is left, as
     bytes), n_units (bytes), n_removed and n_spans (maximal removed runs).
     Repeated rows count as texts of their own. The index takes the texts in
-    `batches` parts. Strings that stand in `crowd` places or more are spread
-    over many tasks; the result is the same.
+    `batches` parts. Strings with `crowd` different surroundings or more are
+    spread over several tasks; the result is the same.
     """
     texts = identified(docs)
     windows = Windows(length, max(1, length // 4), of_words=False, keeps_first=False)
@@ -66,5 +60,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, batches: int = 4,
     index = SuffixIndex()
     for batch in range(batches):
         index.add(keys.where(F.col("batch") == batch))
-    spans = repeated_spans(texts, index.recurring_keys(), index.crowded_keys(crowd), windows)
+    spans = repeated_spans(texts, index.recurring_keys(), windows, crowd)
     return without_spans(texts, spans, of_words=False)
