@@ -8,9 +8,11 @@ automaton then finds lexicon entries, except inside exception phrases.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -70,7 +72,13 @@ def weigh(automaton: ahocorasick.Automaton, folded: str) -> tuple[float, int]:
             excepted.append((start, end))
         elif weight > found.get(start, 0):
             found[start] = weight
-    total = sum(w for at, w in found.items() if not any(a <= at < b for a, b in excepted))
+    excepted.sort()
+    starts, ends = [a for a, _ in excepted], list(accumulate((b for _, b in excepted), max))
+    total = 0
+    for at, weight in found.items():
+        before = bisect_right(starts, at)
+        if not before or ends[before - 1] <= at:
+            total += weight
     return total, folded.count(" ") - 1
 
 

@@ -14,6 +14,11 @@ def test_disguised_words_and_exceptions():
         assert weigh(automaton, fold(text))[0] == total, text
 
 
+def test_very_many_exceptions_in_one_text():
+    automaton = compile_lexicon(Lexicon({" trash ": 2.0}))
+    assert weigh(automaton, fold("trash can " * 200_000 + "trash " * 3)) == (6, 400_003)
+
+
 def test_held_out_accuracy(spark):
     pick = random.Random(2)  # invented words stand for insults
     rows = []
