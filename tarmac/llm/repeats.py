@@ -24,7 +24,7 @@ from tarmac.llm.words import byte_codes, run_hashes, span_hashes, word_hashes
 _FILTER_BITS = 27
 _CHUNK_BYTES = 1 << 20
 _BATCH_ROWS = 512
-_PARTS = 16
+_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -178,7 +178,7 @@ def _window_hashes(texts: DataFrame, samples, windows: Windows) -> DataFrame:
 
 
 def _repeated_runs(stretches: DataFrame, windows: Windows) -> DataFrame:
-    """Runs of repeated windows (key, whole, start, end) in different stretches under one key."""
+    """Runs of repeated windows (key, whole, runs) in different stretches under one key."""
     def mark(table: pa.Table) -> pa.RecordBatch:
         key, part, whole, doc_id = (table[c].to_numpy() for c in ("key", "part", "whole", "doc_id"))
         # Of equal stretches only the first counts; a filter may have let more through.
@@ -193,9 +193,11 @@ def _repeated_runs(stretches: DataFrame, windows: Windows) -> DataFrame:
         owner, at = owner[repeated], at[repeated]
         starts = np.append(True, (np.diff(owner) != 0) | (np.diff(at) != 1))[:len(at)]
         first, last = np.flatnonzero(starts), np.flatnonzero(np.append(starts[1:], True)[:len(at)])
+        marked, begins = np.unique(owner[first], return_index=True)
+        runs = pa.StructArray.from_arrays([pa.array(at[first], pa.int64()), pa.array(at[last] + 1, pa.int64())], ["start", "end"])
         return pa.RecordBatch.from_arrays(
-            [pa.array(key[owner[first]]), pa.array(whole[owner[first]]), pa.array(at[first], pa.int64()), pa.array(at[last] + 1, pa.int64())],
-            ["key", "whole", "start", "end"])
+            [pa.array(key[marked]), pa.array(whole[marked]),
+             pa.ListArray.from_arrays(pa.array(np.append(begins, len(runs)), pa.int32()), runs)], ["key", "whole", "runs"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -215,7 +217,7 @@ def _repeated_runs(stretches: DataFrame, windows: Windows) -> DataFrame:
             yield mark(pa.Table.from_batches(held))
 
     return stretches.repartition("key", "part").sortWithinPartitions("key", "part", "whole", "doc_id").mapInArrow(
-        compare, "key long, whole long, start long, end long")
+        compare, "key long, whole long, runs array<struct<start: long, end: long>>")
 
 
 def repeated_spans(texts: DataFrame, recurring: DataFrame, windows: Windows, crowd: int) -> DataFrame:
@@ -237,7 +239,7 @@ def repeated_spans(texts: DataFrame, recurring: DataFrame, windows: Windows, cro
     samples = kinds.join(shared, "key", "left_semi").select(F.col("whole").bitwiseXOR(F.col("first.row_id")).alias("key"))
     filters = share((key_filter(samples), key_filter(shared.where(F.col("kinds") >= crowd))))
     runs = _repeated_runs(_window_hashes(texts, filters, windows), windows).groupBy("key", "whole").agg(
-        F.collect_list(F.struct("start", "end")).alias("runs"))
+        F.flatten(F.collect_list("runs")).alias("runs"))
     judged = stored(kinds.join(runs, ["key", "whole"], "left").select(
         "key", "whole", "places", F.col("first.doc_id").alias("first_doc"), "runs").where("places > 1 or runs is not null"), "stretch-kinds")
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("windows").alias("end")))
@@ -272,5 +274,15 @@ def without_spans(texts: DataFrame, spans: DataFrame, of_words: bool) -> DataFra
                 ["doc_id", "text", "n_units", "n_removed", "n_spans"])
 
     by_row = stored(spans.distinct().groupBy("row_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    return texts.join(by_row, "row_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    touched = texts.sparkSession.sparkContext.broadcast(key_filter(by_row.select(F.col("row_id").alias("key"))))
+
+    def pick(batches: Iterator[pa.RecordBatch], wanted: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(touched.value, batch.column(0).to_numpy()) == wanted))
+
+    # Texts that certainly have no spans stay out of the join.
+    cut, whole = (texts.select("row_id", "doc_id", "text").mapInArrow(
+        lambda batches, wanted=wanted: pick(batches, wanted), "row_id long, doc_id long, text binary") for wanted in (True, False))
+    joined = cut.join(by_row, "row_id", "left").select("doc_id", "text", "spans")
+    return joined.union(whole.select("doc_id", "text", F.lit(None).cast(by_row.schema["spans"].dataType))).mapInArrow(
         remove, "doc_id long, text binary, n_units long, n_removed long, n_spans long")

@@ -2,12 +2,14 @@
 
 The index holds the sampled suffixes of all texts by the hash of how they
 begin. A new batch is sorted and scanned against every level for suffixes that
-begin alike; then it becomes a level itself, and levels of equal size merge.
+begin alike and becomes a level itself; levels of equal size merge.
 Each suffix is thus rewritten only as often as the index doubles.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,24 @@ class SuffixIndex:
         self.recurring: list[DataFrame] = []
 
     def add(self, keys: DataFrame) -> None:
-        """Add a batch of suffixes (key) and note which now occur more than once."""
-        batch = stored(keys.groupBy("key").agg(F.count("*").alias("n")).sortWithinPartitions("key"), "suffixes")
-        self.recurring.append(batch.where("n > 1").select("key"))
-        for level in self.levels.values():
-            self.recurring.append(batch.join(level, "key", "left_semi").select("key"))
-        size = 0
+        """Add a batch of suffixes (key) and note which now occur more than once.
+
+        The batch merges at once with the levels that it fills up, which shows
+        what they share; it is compared with the other levels.
+        """
+        batch, size = keys.select("key", F.lit(1).cast("long").alias("n")), 0
         while size in self.levels:
-            both = batch.union(self.levels.pop(size)).groupBy("key").agg(F.sum("n").alias("n"))
-            batch = stored(both.sortWithinPartitions("key"), "suffixes")
+            batch = batch.union(self.levels.pop(size))
             size += 1
-        self.levels[size] = batch
+        level = stored(batch.groupBy("key").agg(F.sum("n").alias("n")).sortWithinPartitions("key"), "suffixes")
+        self.recurring.append(level.where("n > 1").select("key"))
+        for other in self.levels.values():
+            self.recurring.append(level.join(other, "key", "left_semi").select("key"))
+        self.levels[size] = level
 
     def recurring_keys(self) -> DataFrame:
-        """Keys of suffixes that occur more than once in all batches so far."""
-        found = self.recurring[0]
-        for more in self.recurring[1:]:
-            found = found.union(more)
-        return found.distinct()
+        """Keys of suffixes that occur more than once in all batches so far, some of them repeated."""
+        return reduce(DataFrame.union, self.recurring)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, batches: int = 4, crowd: int = 1024) -> DataFrame:
@@ -56,7 +58,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, batches: int = 4,
     """
     texts = identified(docs)
     windows = Windows(length, max(1, length // 4), of_words=False, keeps_first=False)
-    keys = stored(stretch_keys(texts, windows).withColumn("batch", F.pmod("row_id", F.lit(batches))), "suffixes")
+    keys = stored(stretch_keys(texts, windows).select("key", F.pmod("row_id", F.lit(batches)).alias("batch")), "suffixes")
     index = SuffixIndex()
     for batch in range(batches):
         index.add(keys.where(F.col("batch") == batch))
