@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tarmac.llm.repeated_phrases import remove_repeated_phrases
-from tarmac.llm.repeats import smallest_in_reach
+from tarmac.llm.repeats import Windows, identified, repeated_spans, smallest_in_reach, stretch_keys
 from tarmac.llm.suffix_index import remove_repeated_bytes
 
 
@@ -61,6 +61,26 @@ def test_bytes_that_start_anywhere_else(spark, crowd):
         assert tuple(got[i]) == (i, expected, len(d), sum(gone), runs(gone)), i
 
 
+@pytest.mark.parametrize("crowd", [1024, 1])
+def test_texts_that_repeat_only_themselves(spark, crowd):
+    """Rulers and patterns hardly longer than a string hold it more than once."""
+    texts = ["-" * 39, "=" * 40, "+" * 41, "*" * 55, "ab" * 22, "abcdefghijk" * 5, "xyz " * 10 + "q" + "ABCDEFG" * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in remove_repeated_bytes(docs, 40, crowd=crowd).collect()}
+    assert got == {0: (0, 0), 1: (0, 0), 2: (41, 1), 3: (55, 1), 4: (44, 1), 5: (55, 1), 6: (63, 1)}
+
+
+def test_runs_in_pieces_are_joined(spark):
+    """Windows under crowded keys are compared in parts, which cuts one repeated passage into many runs."""
+    pick = random.Random(3)
+    shared = "".join(pick.choice("abcdefgh") for _ in range(300))
+    docs = spark.createDataFrame([(i, f"{i:09d}" * 3 + shared + f"{i:09d}"[::-1]) for i in range(40)], "doc_id long, text string")
+    texts, windows = identified(docs), Windows(40, 10, of_words=False, keeps_first=False)
+    spans = repeated_spans(texts, stretch_keys(texts, windows).select("key"), windows, crowd=2)
+    keys = stretch_keys(texts, windows).count()
+    assert 40 <= spans.count() <= keys
+
+
 def test_no_documents_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d")], "doc_id long, text string")
     assert remove_repeated_phrases(docs.limit(0), 3).collect() == []
