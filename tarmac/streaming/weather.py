@@ -21,6 +21,6 @@ def stream_weather_ingest(spark: SparkSession, responses: DataFrame, out_dir: st
         (df.writeStream.format("parquet").option("path", path)
          .option("checkpointLocation", ckpt).trigger(availableNow=True).start()
          .awaitTermination())
-    return (spark.read.parquet(f"{out_dir}/observations"),
-            spark.read.parquet(f"{out_dir}/rejects"))
+    return (spark.read.schema(obs.schema).parquet(f"{out_dir}/observations"),
+            spark.read.schema(rejects.schema).parquet(f"{out_dir}/rejects"))
 
