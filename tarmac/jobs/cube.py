@@ -23,7 +23,7 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Grand totals of the sixteen measures and the flight count."""
-    return cube.measure_totals(FlightModel(spark, folder).fact_measures())
+    return cube.measure_totals(FlightModel(spark, folder).partial_totals())
 
 
 def slice_and_dice(spark: SparkSession, folder: str, by: tuple[str, ...] = ("origin_state", "time_block"),

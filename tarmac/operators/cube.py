@@ -91,7 +91,7 @@ def star_join(fact: DataFrame, dim_airline: DataFrame | None = None,
 def measure_totals(fact: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Grand totals: flights and the sixteen summed measures.
 
-    Takes fact rows, or the stored aggregate of `plans.cube_store`.
+    Takes fact rows, or sums of them with their count in `flights`.
     """
     if "flights" in fact.columns:
         return fact.agg(F.coalesce(F.sum("flights"), F.lit(0)).alias("flights"), *[

@@ -1,9 +1,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from tarmac.operators import cube
 from tarmac.plans import facts
 from tarmac.plans.model import FlightModel
+from tarmac.streaming.flights import batch_of
 from tests import brute_force_model as ref
 
 
@@ -62,3 +65,13 @@ def test_kept_and_rejected_partition_the_input(spark, odd):
     kept = c.filter("kept").count()
     rejected = c.filter("not kept").count()
     assert kept + rejected == total
+
+
+def test_totals_join_weather_to_hours_instead_of_flights(spark, small):
+    model = FlightModel(spark, small)
+    rows = model.raw.flights().crossJoin(spark.range(5)).withColumn("row_num", (F.col("row_num") * 5 + F.col("id")).cast("int")).drop("id")
+    repeated = model.delivering(batch_of(rows))
+    once, five = (cube.measure_totals(m.partial_totals()).first() for m in (model, repeated))
+    assert [float(v) for v in five] == pytest.approx([5 * float(v) for v in once])
+    assert normalize(once.temperature_c) == normalize(cube.measure_totals(model.fact()).first().temperature_c)
+    assert 5 * (repeated.partial_totals().count() - 1) <= five.flights
