@@ -1,10 +1,12 @@
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac import schemas
 from tarmac.operators import cube
-from tarmac.plans import facts
+from tarmac.plans import dimensions, facts
 from tarmac.plans.model import FlightModel
 from tarmac.streaming.flights import batch_of
 from tests import brute_force_model as ref
@@ -75,3 +77,29 @@ def test_totals_join_weather_to_hours_instead_of_flights(spark, small):
     assert [float(v) for v in five] == pytest.approx([5 * float(v) for v in once])
     assert normalize(once.temperature_c) == normalize(cube.measure_totals(model.fact()).first().temperature_c)
     assert 5 * (repeated.partial_totals().count() - 1) <= five.flights
+
+
+def _one_row(spark, schema, **values):
+    return spark.createDataFrame([tuple(values.get(name) for name in schema.fieldNames())], schema)
+
+
+def test_numbered_facts_need_no_later_shuffle(spark):
+    """Weather is joined before flights are numbered, so facts come out as they are stored."""
+    fact = facts.build_fact_flights(
+        _one_row(spark, schemas.FLIGHT_RECORDS, source_file="a.csv", row_num=1, fl_date="2023-09-01", origin="AAA", dest="AAA",
+                 op_unique_carrier="XX", crs_dep_time=900),
+        _one_row(spark, schemas.WEATHER_HOURLY, line_no=1, airport_iata="AAA", date=dt.date(2023, 9, 1), hour=9, temperature_2m=7.5),
+        _one_row(spark, schemas.AIRPORT_DIRECTORY, airport_id=1, iata_code="AAA", iso_country="US", iso_region="US-CA", type="airport",
+                 latitude_deg=34.0, longitude_deg=-118.0),
+        _one_row(spark, schemas.AIRLINE_DIRECTORY, line_no=1, iata_code="XX", name="Made-up Air"))
+    after_numbering = fact._jdf.queryExecution().executedPlan().toString().split("Window")[0]
+    assert "Exchange" not in after_numbering and "Join" not in after_numbering
+    assert [(r.flight_id, float(r.temperature_c)) for r in fact.collect()] == [(1, 7.5)]
+
+
+def test_only_first_rows_are_compared_for_a_city(spark):
+    rows = [("a.csv", n, "AAA", "BBB", "One" if n % 2 else "Two") for n in range(1, 9)]
+    flights = spark.createDataFrame(rows, "source_file string, row_num int, origin string, dest string, origin_city_name string")
+    assert sorted((r.code, r.city or "", r.row_num) for r in dimensions.airport_entries(flights).collect()) == [
+        ("AAA", "One", 1), ("AAA", "Two", 2), ("BBB", "", 1)]
+    assert {r.code: r.city_text for r in dimensions.airport_observations(flights).collect()} == {"AAA": "One", "BBB": None}
