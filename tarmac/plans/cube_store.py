@@ -47,15 +47,23 @@ class VersionedGroups:
     def _version_rows(self) -> StructType:
         return StructType([self.schema[self.group]]).add("version", "long").add("load", "string")
 
-    def replace(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Make `rows` the whole content of `groups`; a group without rows becomes empty."""
+    def add(self, rows: DataFrame) -> str:
+        """Write rows that no reader of `current` sees before `publish` names their load."""
         load = uuid.uuid4().hex
         rows.select(*self.schema.fieldNames()).write.parquet(os.path.join(self.rows, f"load={load}"))
+        return load
+
+    def publish(self, load: str, groups: DataFrame) -> None:
+        """Make the rows of `load` the whole content of `groups`; a group without rows becomes empty."""
         versions = self.spark.read.schema(self._version_rows()).parquet(self.versions)
         version = (versions.agg(F.max("version")).first()[0] or 0) + 1
         groups.select(self.group, F.lit(version).alias("version"), F.lit(load).alias("load")).distinct().write.mode(
             "append").parquet(self.versions)
 
+    def replace(self, rows: DataFrame, groups: DataFrame) -> None:
+        """Make `rows` the whole content of `groups`."""
+        self.publish(self.add(rows), groups)
+
     def every_version(self) -> DataFrame:
         return self.spark.read.schema(self._stored_rows()).parquet(self.rows)
 
@@ -89,13 +97,12 @@ class CubeStore:
         """Take in `files` (source_file), whose facts are now `facts` and nothing else."""
         month = F.coalesce(F.date_format("flight_date", "yyyy-MM"), F.lit("")).alias("month")
         files = files.select("source_file").distinct()
-        partial = stored(facts.join(files, "source_file", "left_semi").groupBy("source_file", *KEYS).agg(
+        load = self.files.add(facts.join(files, "source_file", "left_semi").groupBy("source_file", *KEYS).agg(
             F.count(F.lit(1)).alias("flights"), F.count_if("is_delayed").alias("delayed"), F.count("is_delayed").alias("flagged"),
-            *[measure_sum(facts, m) for m in schemas.MEASURES]), "cube-files")
-        # Earlier versions tell which months the files touched before, also after a refresh that was cut off.
-        before = self.files.every_version().join(files, "source_file", "left_semi")
-        touched = stored(before.select(month).union(partial.select(month)).distinct(), "cube-months")
-        self.files.replace(partial, files)
+            *[measure_sum(facts, m) for m in schemas.MEASURES]))
+        # Old and new versions tell which months the files touch or touched, also after a refresh that was cut off.
+        touched = stored(self.files.every_version().join(files, "source_file", "left_semi").select(month).distinct(), "cube-months")
+        self.files.publish(load, files)
         rows = self.files.current().withColumn("month", month).join(touched, "month", "left_semi")
         self.months.replace(rows.groupBy("month", *KEYS).agg(*_sums(rows, COUNTS), *_sums(rows)), touched)
 

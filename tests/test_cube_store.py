@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import cube
+from tarmac.plans import cube_store
 from tarmac.plans.cube_store import CubeStore, monthly_totals
 from tarmac.plans.model import FlightModel
 from tarmac.session import stored
@@ -56,3 +57,10 @@ def test_a_refresh_that_was_cut_off_is_repeated(spark, fact, tmp_path, monkeypat
     store.refresh(fact.limit(0), one)
     assert canon(store.aggregate().drop("delayed", "flagged")) == canon(
         cube.key_grain_aggregate(fact.join(one, "source_file", "left_anti")))
+
+
+def test_partial_sums_are_written_once(spark, fact, tmp_path, monkeypatch):
+    scratch = []
+    monkeypatch.setattr(cube_store, "stored", lambda rows, purpose: scratch.append(rows.columns) or stored(rows, purpose))
+    CubeStore(spark, str(tmp_path)).refresh(fact, fact.select("source_file").distinct())
+    assert scratch == [["month"]]
