@@ -3,12 +3,13 @@
 import csv
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from tarmac import schemas
 from tarmac.plans import loads
 from tarmac.plans.model import FlightModel
 from tarmac.plans.warehouse import Warehouse
-from tarmac.sources.files import read_airline_file
+from tarmac.sources.files import read_airline_file, typed
 from tarmac.sources.landing import FILE_COLUMNS, FlightFolder
 
 NAMES = [f.name for f in FILE_COLUMNS]
@@ -88,3 +89,12 @@ def test_a_failing_file_stops_or_is_passed_over(spark, small, tmp_path):
     first = {"a.csv": ("SUCCESS", 3), "b.csv": ("SUCCESS", 0), "c.csv": ("ERROR", 0)}
     assert ledger(True) == (first, [1, 2, 3])
     assert ledger(False) == ({**first, "d.csv": ("SUCCESS", 3)}, [1, 2, 3, 4, 5, 6])
+
+
+def test_numbers_are_read_without_a_look_at_empty_text(spark):
+    """That look, in twenty columns, made the code of a row too large for the JVM to compile."""
+    assert "nullif" in str(typed(F.col("cell"), StringType()))
+    assert "nullif" not in str(typed(F.col("cell"), DoubleType()))
+    cells = spark.createDataFrame([("",), (" ",), ("NA",), ("1.50",)], "cell string")
+    assert [r[0] for r in cells.select(typed(F.col("cell"), DoubleType())).collect()] == [None, None, None, 1.5]
+    assert [r[0] for r in cells.select(typed(F.col("cell"), IntegerType())).collect()] == [None, None, None, 1]
