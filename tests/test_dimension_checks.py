@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.functions.codes import normalize_code
-from tarmac.operators import cube, quality
+from tarmac.operators import constraints, cube, quality
 from tarmac.plans.model import FlightModel
 
 
@@ -41,3 +41,11 @@ def test_audit_dim_airport_counts(spark, small):
     assert r.unmatched_codes == n_obs - n_dim
     assert abs(r.name_coverage_pct - 100.0 * dim.filter("airport_name IS NOT NULL").count() / n_obs) < 1e-9
     assert r.coverage_ok == (r.name_coverage_pct >= 99.499)
+
+
+def test_rows_without_violations_are_dropped_before_listing(spark):
+    facts = spark.createDataFrame([], schemas.FACT_FLIGHTS)
+    plan = constraints.check_constraints(facts, constraints.fact_spec(1, 1))._jdf.queryExecution().analyzed().toString()
+    lines = [line.strip(" :+-") for line in plan.splitlines()]
+    listing = next(i for i, line in enumerate(lines) if line.startswith("Generate explode"))
+    assert lines[listing + 1].startswith("Filter isnotnull(coalesce(")
