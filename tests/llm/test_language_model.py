@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,19 @@ def test_rare_words_give_context(spark, monkeypatch, common):
     assert got[0].score > got[1200].score + 30
 
 
+@pytest.mark.parametrize("bits", [8, 13])
+def test_pairs_of_common_words_are_sent_in_four_bytes(bits):
+    words = np.arange(0, 5000, 5, dtype=np.uint64)
+    tokens = np.random.default_rng(3).integers(0, 1000, 4000).astype(np.uint64) * np.uint64(5)
+    pairs, place, _ = language_model._pair_keys(tokens, words)
+    rows = pa.Table.from_batches([language_model._packed(pairs, bits, {"n": np.arange(len(pairs))}, {})])
+    assert sum(len(p) for p in rows["pairs"].to_pylist()) == 4 * len(pairs)
+    for k in range(len(rows)):
+        sent = language_model._joined(rows[k:k + 1], "n")
+        before, word = language_model._words_of(language_model._pairs_of(rows[k:k + 1], bits))
+        assert before.tolist() == np.roll(place, 1)[sent].tolist() and word.tolist() == place[sent].tolist()
+
+
 def test_no_documents(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), *parts()).collect() == []
 
